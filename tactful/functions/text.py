@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Token pattern: letter/digit runs joined by ' or -, or one other visible character.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\n\r\f]"
@@ -47,7 +48,7 @@ def is_blank(text: Column | str) -> Column:
     return F.regexp_like(_col(text), F.lit(f"^{WHITE_SPACE_CLASS}*$"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode canonical composition (NFC); Spark has no native form of it."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)

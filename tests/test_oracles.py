@@ -1,4 +1,5 @@
-"""Every job that has a DuckDB statement gives the same rows as that statement."""
+"""Every job that has a DuckDB statement gives the same rows as that statement,
+on the regular tables and on the small tables full of nulls and repeats."""
 
 from __future__ import annotations
 
@@ -10,6 +11,10 @@ import pytest
 
 import tactful.plans as plans_pkg
 from tests.compare import assert_same, rows_of_duck, rows_of_spark
+from tests.conftest import data_dir, duck_for
+
+SCALES = ("sf0.01", "odd")
+_ducks = {}
 
 
 def _cases():
@@ -21,12 +26,16 @@ def _cases():
                 continue
             sql = getattr(mod, f"{name.upper()}_SQL", None)
             if sql is not None:
-                cases.append(pytest.param(fn, sql, id=name))
+                for scale in SCALES:
+                    cases.append(pytest.param(fn, sql, scale, id=f"{name}-{scale}"))
     return cases
 
 
-@pytest.mark.parametrize("job,sql", _cases())
-def test_job_matches_sql(spark, root, duck, job, sql):
+@pytest.mark.parametrize("job,sql,scale", _cases())
+def test_job_matches_sql(spark, job, sql, scale):
+    root = data_dir(scale)
+    if scale not in _ducks:
+        _ducks[scale] = duck_for(root)
     got = rows_of_spark(job(spark, root))
-    want = rows_of_duck(duck, sql)
+    want = rows_of_duck(_ducks[scale], sql)
     assert_same(got, want)
