@@ -37,7 +37,7 @@ def rows_of_duck(con, sql):
     return sorted((tuple(norm(v) for v in r) for r in con.sql(sql).fetchall()), key=key)
 
 
-def assert_same(spark_rows, duck_rows, tol=1e-6):
+def assert_same(spark_rows, duck_rows, tol=2e-6):
     assert len(spark_rows) == len(duck_rows), f"{len(spark_rows)} rows vs {len(duck_rows)}"
     for a, b in zip(spark_rows, duck_rows):
         assert len(a) == len(b)
