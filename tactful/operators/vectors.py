@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -139,40 +140,26 @@ def pool_legacy(docs: DataFrame, dict_df: DataFrame, key: list[str], dim: int =
     return agg.select(*key, vector_to_array("_sum").alias("doc_vector"))
 
 
-def with_bucket_counts(df: DataFrame, buckets: Column, size: int, out: str) -> DataFrame:
-    """Add ``out``: a dense array of length ``size`` counting each bucket id in ``buckets``.
+def bucket_ids(tokens: Column, size: int = 512, seed: int = 0) -> Column:
+    """h(seed, t) mod size of every token t, as strings ("0" .. str(size - 1))."""
+    return F.transform(tokens, lambda t: (keyed_hash(seed, t) % size).cast("string"))
 
-    The ids are sorted and run-length encoded into a map (O(n log n)), then the
-    ``size`` slots are read from the map.  Each intermediate array is its own
-    column: a lambda that referred to an un-materialised expression would
-    re-evaluate it on every call.
-    """
-    n = F.size("_bc_sorted")
-    s = F.col("_bc_sorted")
-    ends = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                    lambda i: (i <= n) & ((i == n) | (F.try_element_at(s, i) != F.try_element_at(s, i + 1))))
-    e = F.col("_bc_ends")
-    vals = F.transform(e, lambda x: F.element_at(s, x))
-    cnts = F.transform(e, lambda x, k: x - F.when(k == 0, F.lit(0)).otherwise(F.element_at(e, k)))
-    m = F.col("_bc_map")
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda j: F.coalesce(F.try_element_at(m, j), F.lit(0)).cast("double"))
-    return (
-        df.withColumn("_bc_sorted", F.array_sort(buckets))
-        .withColumn("_bc_ends", ends)
-        .withColumn("_bc_map", F.map_from_arrays(vals, cnts))
-        .withColumn(out, dense)
-        .drop("_bc_sorted", "_bc_ends", "_bc_map")
-    )
 
+def bucket_counter(input_col: str, output_col: str, size: int = 512) -> CountVectorizerModel:
+    """Counts bucket-id strings into a vector of ``size`` slots (slot j counts "j").
 
-def bucket_ids(tokens: Column, size: int = 512, seed: int = 0) -> Column:
-    """h(seed, t) mod size for every token t."""
-    return F.transform(tokens, lambda t: (keyed_hash(seed, t) % size).cast("int"))
+    A fixed vocabulary "0" .. str(size - 1) in index order makes MLlib's native
+    count vectoriser an exact per-slot counter.
+    """
+    return CountVectorizerModel.from_vocabulary([str(j) for j in range(size)], inputCol=input_col,
+                                                outputCol=output_col, minTF=1.0, binary=False)
 
 
 def with_hashed_counts(df: DataFrame, tokens: str, out: str, size: int = 512, seed: int = 0) -> DataFrame:
-    """Add ``out``: slot j counts the tokens t with h(seed, t) mod size = j."""
-    return with_bucket_counts(df.withColumn("_bc_ids", bucket_ids(F.col(tokens), size, seed)), F.col("_bc_ids"), size, out).drop("_bc_ids")
+    """Add ``out`` (array<double>): slot j counts the tokens t with h(seed, t) mod size = j."""
+    ids = df.withColumn("_bucket_ids", bucket_ids(F.col(tokens), size, seed))
+    counted = bucket_counter("_bucket_ids", "_bucket_vec", size).transform(ids)
+    return counted.withColumn(out, vector_to_array("_bucket_vec")).drop("_bucket_ids", "_bucket_vec")
 
 
 def sentence_vector_status(question_vectors: DataFrame, dim: int = 64) -> DataFrame:
