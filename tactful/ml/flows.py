@@ -71,8 +71,15 @@ def stratified_train_test(rows: DataFrame, seed: int = 42, fraction: float = 0.8
 
 
 def with_training_weights(train: DataFrame) -> DataFrame:
-    """Class weights from the training rows' positive share; both classes must be present."""
-    return sampling.add_class_weights(train, "target", None, 1, "weight")
+    """Class weights from the training rows' positive share.
+
+    When the training rows hold only one class the share is 0 or 1 and the
+    balancing weights would zero out every row; the weights are then uniform and
+    the fit yields a constant model (reported by :func:`warn_if_constant`).
+    """
+    r = sampling.positive_share(train, "target", 1)
+    balanced = sampling.add_class_weights(train, "target", r, 1, "weight")
+    return balanced.withColumn("weight", F.when((r > 0) & (r < 1), F.col("weight")).otherwise(F.lit(1.0)))
 
 
 def logistic_regression(reg: float = REFERENCE_REG, weighted: bool = True, max_iter: int = REFERENCE_MAX_ITER,
@@ -157,16 +164,24 @@ def write_metrics(tables: dict[str, DataFrame], path: str) -> None:
 
 def fit_and_evaluate(spark: SparkSession, stages: list, train: DataFrame, test: DataFrame, *, reg: float,
                      weighted: bool, kind: str, model_root: str | None, keep: list[str]) -> TrainedModel:
-    """Fit ``stages`` + LR on ``train``, score ``test``, evaluate and save."""
+    """Fit ``stages`` + LR on ``train``, score ``test``, evaluate and save.
+
+    When a model folder is given, the test predictions are written beside the
+    model first and every report is computed from that written table, so the
+    features of the test rows are computed once and the lineage is cut.
+    """
     if weighted:
         train = with_training_weights(train)
     model = Pipeline(stages=[*stages, logistic_regression(reg, weighted)]).fit(train)
     warn_if_constant(model, kind)
     predictions = score(model, test, keep)
-    tables = evaluate(predictions)
     path = None
     if model_root is not None:
         path = save(model, model_root, kind, spark)
+        predictions.write.parquet(f"{path}-metrics/predictions")
+        predictions = spark.read.parquet(f"{path}-metrics/predictions")
+    tables = evaluate(predictions)
+    if path is not None:
         write_metrics(tables, f"{path}-metrics")
     return TrainedModel(model, path, predictions, tables)
 
