@@ -34,10 +34,11 @@ from tactful.sources import files
 
 log = logging.getLogger(__name__)
 
-# Settings of the original training notebooks.
-REFERENCE_MAX_ITER = 10
-REFERENCE_REG = 0.3
-REFERENCE_ELASTIC_NET = 0.8
+# Default training settings; the L1 share of this penalty often leaves no
+# coefficient standing, which the flows report.
+DEFAULT_MAX_ITER = 10
+DEFAULT_REG = 0.3
+DEFAULT_ELASTIC_NET = 0.8
 LIGHT_REG = 0.05
 HASHED_TEXT_FEATURES = 16_384
 HASHED_ENCODER_SIZE = 512
@@ -82,8 +83,8 @@ def with_training_weights(train: DataFrame) -> DataFrame:
     return balanced.withColumn("weight", F.when((r > 0) & (r < 1), F.col("weight")).otherwise(F.lit(1.0)))
 
 
-def logistic_regression(reg: float = REFERENCE_REG, weighted: bool = True, max_iter: int = REFERENCE_MAX_ITER,
-                        elastic_net: float = REFERENCE_ELASTIC_NET) -> LogisticRegression:
+def logistic_regression(reg: float = DEFAULT_REG, weighted: bool = True, max_iter: int = DEFAULT_MAX_ITER,
+                        elastic_net: float = DEFAULT_ELASTIC_NET) -> LogisticRegression:
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg,
                             elasticNetParam=elastic_net, standardization=True, fitIntercept=True, tol=1e-6,
                             family="binomial")
@@ -99,8 +100,9 @@ def hashed_encoder_stages(size: int = HASHED_ENCODER_SIZE) -> list:
     return [document_stage(), tokenizer_stage(), *keyed_hash_encoder_stages("tokens", "features", size, 0)]
 
 
-def word_stages(dictionary: DataFrame, dim: int = 50) -> list:
-    pooler = WordVectorPooler(inputCol="tokens", outputCol="features", documentCol="document", dim=dim).setDictionary(dictionary)
+def word_stages(dictionary: DataFrame, dim: int = 50, pooling: str = "mean") -> list:
+    pooler = WordVectorPooler(inputCol="tokens", outputCol="features", documentCol="document", dim=dim,
+                              mode=pooling).setDictionary(dictionary)
     return [document_stage(), tokenizer_stage(), pooler]
 
 
@@ -193,14 +195,14 @@ def train_hashed_text(spark: SparkSession, questions: DataFrame, model_root: str
                             model_root=model_root, keep=["qid", "question_text", "target"])
 
 
-def train_hashed_encoder(spark: SparkSession, questions: DataFrame, model_root: str | None, reg: float = REFERENCE_REG) -> TrainedModel:
+def train_hashed_encoder(spark: SparkSession, questions: DataFrame, model_root: str | None, reg: float = DEFAULT_REG) -> TrainedModel:
     """The sentence flow with the 512-slot keyed-hash encoder as the sentence encoder."""
     train, test = keyed_train_test(labelled_rows(questions))
     return fit_and_evaluate(spark, hashed_encoder_stages(), train, test, reg=reg, weighted=True, kind="sentence",
                             model_root=model_root, keep=["qid", "question_text", "target"])
 
 
-def train_sentence(spark: SparkSession, vectors_ok: DataFrame, model_root: str | None, reg: float = REFERENCE_REG) -> TrainedModel:
+def train_sentence(spark: SparkSession, vectors_ok: DataFrame, model_root: str | None, reg: float = DEFAULT_REG) -> TrainedModel:
     """Weighted LR on upstream sentence vectors.
 
     ``vectors_ok``: qid, target and ``features`` (array) for usable rows only.
@@ -216,8 +218,9 @@ def train_sentence(spark: SparkSession, vectors_ok: DataFrame, model_root: str |
 
 
 def train_word(spark: SparkSession, questions: DataFrame, dictionary: DataFrame, model_root: str | None,
-               reg: float = REFERENCE_REG, dim: int = 50) -> TrainedModel:
-    """Unweighted LR on mean word vectors; stratified keyed sample for training."""
+               reg: float = DEFAULT_REG, dim: int = 50, pooling: str = "mean") -> TrainedModel:
+    """Unweighted LR on pooled word vectors (``pooling`` 'mean' or 'legacy');
+    stratified keyed sample for training."""
     train, test = stratified_train_test(labelled_rows(questions))
-    return fit_and_evaluate(spark, word_stages(dictionary, dim), train, test, reg=reg, weighted=False, kind="word",
+    return fit_and_evaluate(spark, word_stages(dictionary, dim, pooling), train, test, reg=reg, weighted=False, kind="word",
                             model_root=model_root, keep=["qid", "question_text", "target"])

@@ -210,3 +210,43 @@ def classification_report(scored: DataFrame, label: str = "label", prediction: s
     )
     cols = ["class", "precision", "recall", "f1", "support"]
     return both.select(cols).unionByName(macro.select(cols)).unionByName(weighted.select(cols))
+
+
+def curve_area(curve: DataFrame, x: str, y: str, order: str, descending: bool = True,
+               max_buckets: int = 1024, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Trapezoid area under any table of curve points taken in ``order``.
+
+    Points with a null ``order`` value come first (a curve's start point).  Each
+    segment needs the previous point; instead of ordering the whole curve in
+    one task, points are cut into range buckets of ``order``, the previous point
+    is found with ``lag`` inside each bucket, and each bucket's first point is
+    joined to the last point of the bucket before it (one row per bucket).
+    """
+    key = F.col(order).cast("double")
+    ordered = curve.select(
+        F.when(key.isNull(), F.lit(float("-inf") if descending else float("inf"))).otherwise(-key if descending else key).alias("_k"),
+        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"),
+    )
+    stats = ordered.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_k", [i / max_buckets for i in range(1, max_buckets)], 10_000).alias("q")).first()
+    wanted = max(1, min(max_buckets, math.ceil((stats["n"] or 0) / rows_per_bucket)))
+    step = max_buckets / wanted
+    cuts = sorted({stats["q"][int(round(k * step)) - 1] for k in range(1, wanted)}) if stats["q"] and wanted > 1 else []
+    cuts = [c for c in cuts if math.isfinite(c)]
+    if cuts:
+        pts = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_k", outputCol="_b").setHandleInvalid("keep").transform(ordered)
+        pts = pts.withColumn("_b", F.col("_b").cast("int"))
+    else:
+        pts = ordered.withColumn("_b", F.lit(0))
+    w = Window.partitionBy("_b").orderBy("_k")
+    seg = pts.withColumn("_px", F.lag("_x").over(w)).withColumn("_py", F.lag("_y").over(w))
+    last = pts.groupBy("_b").agg(F.max_by(F.struct("_x", "_y"), "_k").alias("_l"))
+    prev = last.select(
+        F.col("_l._x").alias("_lx"), F.col("_l._y").alias("_ly"),
+        F.lead("_b").over(Window.orderBy("_b")).alias("_b"),
+    ).where(F.col("_b").isNotNull())
+    seg = seg.join(F.broadcast(prev), "_b", "left").select(
+        "_x", "_y",
+        F.coalesce("_px", "_lx").alias("_px"), F.coalesce("_py", "_ly").alias("_py"),
+    )
+    area = (F.col("_x") - F.col("_px")) * (F.col("_y") + F.col("_py")) / 2
+    return seg.agg(F.coalesce(F.sum(area), F.lit(0.0)).alias("area"))

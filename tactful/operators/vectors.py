@@ -122,7 +122,7 @@ def pool_mean(docs: DataFrame, dict_df: DataFrame, key: list[str], dim: int = 50
 
 def pool_legacy(docs: DataFrame, dict_df: DataFrame, key: list[str], dim: int = 50,
                 tokens_col: str = "tokens") -> DataFrame:
-    """The literal pooled vector of the original word flow.
+    """The legacy pooled vector of older word models.
 
     Components 0..dim-2 are plain sums of the token vectors.  The last one
     starts at 0 and, token by token in text order, adds the token's last value

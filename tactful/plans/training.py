@@ -50,18 +50,18 @@ def hashed_text_report(spark: SparkSession, root: str) -> DataFrame:
     return hashed_text_training(spark, root).metrics["classification_report"]
 
 
-def train_sentence_model(spark: SparkSession, root: str, reg: float = flows.REFERENCE_REG) -> DataFrame:
-    """Test-row predictions of the weighted sentence-vector model (reference settings)."""
+def train_sentence_model(spark: SparkSession, root: str, reg: float = flows.DEFAULT_REG) -> DataFrame:
+    """Test-row predictions of the weighted sentence-vector model (default settings: 10 iterations, regParam 0.3, elasticNetParam 0.8)."""
     result = flows.train_sentence(spark, _usable_sentence_vectors(spark, root), work_dir(spark, "models"), reg)
     return result.predictions
 
 
-def train_sentence_model_hashed_encoder(spark: SparkSession, root: str, reg: float = flows.REFERENCE_REG) -> DataFrame:
+def train_sentence_model_hashed_encoder(spark: SparkSession, root: str, reg: float = flows.DEFAULT_REG) -> DataFrame:
     """Test-row predictions of the sentence flow run with the keyed-hash encoder."""
     return flows.train_hashed_encoder(spark, tables.questions(spark, root), work_dir(spark, "models"), reg).predictions
 
 
-def train_word_model(spark: SparkSession, root: str, reg: float = flows.REFERENCE_REG) -> DataFrame:
+def train_word_model(spark: SparkSession, root: str, reg: float = flows.DEFAULT_REG) -> DataFrame:
     """Test-row predictions of the unweighted mean-word-vector model."""
     dictionary = vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM)
     return flows.train_word(spark, tables.questions(spark, root), dictionary, work_dir(spark, "models"), reg).predictions
@@ -90,7 +90,7 @@ def _summary_row(features: str, weighted: bool, model) -> tuple:
 
 
 def fit_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Fit elastic-net LR on the sentence vectors with the reference settings
+    """Fit elastic-net LR on the sentence vectors with the default settings
     (10 iterations, regParam 0.3, elasticNetParam 0.8), weighted and unweighted;
     one summary row per fitted model."""
     from pyspark.ml import Pipeline
@@ -103,13 +103,13 @@ def fit_classifier(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for weighted in (True, False):
         data = flows.with_training_weights(train) if weighted else train
-        model = Pipeline(stages=[flows.logistic_regression(flows.REFERENCE_REG, weighted)]).fit(data)
+        model = Pipeline(stages=[flows.logistic_regression(flows.DEFAULT_REG, weighted)]).fit(data)
         out.append(_summary_row("sentence_vectors", weighted, model))
     return spark.createDataFrame(out, MODEL_SUMMARY)
 
 
 def model_sparsity_check(spark: SparkSession, root: str) -> DataFrame:
-    """Non-zero coefficients of weighted models at the reference penalty (0.3) and a light
+    """Non-zero coefficients of weighted models at the default penalty (0.3) and a light
     one (0.05), for hashed-text features and for sentence vectors."""
     from pyspark.ml import Pipeline
     from pyspark.ml.functions import array_to_vector
@@ -123,7 +123,7 @@ def model_sparsity_check(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for name, data in (("hashed_text", text_feats), ("sentence_vectors", sent_train)):
         weighted = flows.with_training_weights(data).persist()
-        for reg in (flows.REFERENCE_REG, flows.LIGHT_REG):
+        for reg in (flows.DEFAULT_REG, flows.LIGHT_REG):
             model = Pipeline(stages=[flows.logistic_regression(reg, True)]).fit(weighted)
             out.append(_summary_row(name, True, model))
         weighted.unpersist()

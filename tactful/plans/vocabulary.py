@@ -87,7 +87,7 @@ LEFT JOIN oo o ON t.qid = o.qid AND t.question_text IS NOT DISTINCT FROM o.quest
 
 
 def pool_word_vectors_legacy(spark: SparkSession, root: str) -> DataFrame:
-    """The original flow's literal pooled vector (sums, last component decayed)."""
+    """The legacy pooled vector (sums, last component decayed), kept for comparison with older models."""
     docs = vectors.question_tokens(tables.questions(spark, root))
     d = vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM)
     return vectors.pool_legacy(docs, d, vectors.DOC_KEY, WORD_DIM)

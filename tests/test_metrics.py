@@ -90,3 +90,10 @@ def test_auc_is_pairwise_probability(spark, root):
     wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
     assert evaluation.roc_auc(spark, root).first()["auc"] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
     assert np.isfinite(wins)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [10**9, 7])
+def test_curve_area_of_roc_curve_is_auc(spark, root, rows_per_bucket):
+    roc = evaluation.roc_curve(spark, root)
+    area = metrics.curve_area(roc, "fpr", "tpr", "threshold", True, max_buckets=64, rows_per_bucket=rows_per_bucket)
+    assert area.first()["area"] == pytest.approx(evaluation.roc_auc(spark, root).first()["auc"], abs=1e-12)

@@ -63,7 +63,7 @@ def test_hashed_text_learns_and_reloads(spark, corpus, tmp_path):
     assert report == {"0", "1", "macro avg", "weighted avg"}
 
 
-def test_reference_penalty_can_learn_nothing(spark, corpus):
+def test_heavy_penalty_can_learn_nothing(spark, corpus):
     result = flows.train_hashed_text(spark, corpus, None, reg=5.0)
     assert flows.nonzero_coefficients(result.model) == 0
 
@@ -107,3 +107,12 @@ def test_heavy_penalty_intercept_is_log_odds(spark, corpus):
     model = Pipeline(stages=[*data, flows.logistic_regression(100.0, False, max_iter=50)]).fit(rows)
     share = rows.where("target = 1").count() / rows.count()
     assert flows.lr_stage(model).intercept == pytest.approx(np.log(share / (1 - share)), abs=1e-3)
+
+
+def test_legacy_pooling_pipeline_reloads(spark, corpus, dictionary, tmp_path):
+    result = flows.train_word(spark, corpus, dictionary, str(tmp_path), reg=0.05, dim=8, pooling="legacy")
+    reloaded = PipelineModel.load(result.path)
+    assert reloaded.stages[2].getOrDefault("mode") == "legacy"
+    _, test = flows.stratified_train_test(flows.labelled_rows(corpus))
+    assert flows.score(result.model, test, ["qid"]).orderBy("qid").collect() == \
+        flows.score(reloaded, test, ["qid"]).orderBy("qid").collect()
