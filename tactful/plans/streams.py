@@ -18,10 +18,11 @@ from tactful.sources import store as typed_store
 from tactful.streaming import jobs
 
 
-def moderate_submission_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def moderate_submission_stream(spark: SparkSession, root: str, work: str | None = None,
+                               model_path: str | None = None) -> DataFrame:
     """Stream the submissions through a saved text model into the store (and rejects)."""
     base = work or work_dir(spark, "moderation")
-    model = scoring.load_model(text_model_path(spark, root))
+    model = scoring.load_model(model_path or text_model_path(spark, root))
     q = jobs.start_moderation(spark, root, model, f"{base}/store", f"{base}/rejects", f"{base}/checkpoint",
                               writer=f"stream-{uuid.uuid4().hex[:8]}", glob="submissions.parquet")
     q.awaitTermination()
