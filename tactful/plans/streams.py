@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tactful.ml import scoring
+from tactful.plans.submission_log import DUCKDB_PARSED
 from tactful.plans.training import text_model_path
 from tactful.session import work_dir
 from tactful.sources import store as typed_store
@@ -40,6 +41,14 @@ def question_upload_stream(spark: SparkSession, root: str, work: str | None = No
                        "target_raw", F.col("target").cast("int"))
 
 
+# The final hourly counts equal a batch count over distinct requests.
+HOURLY_SUBMISSIONS_STREAM_SQL = f"""WITH {DUCKDB_PARSED}
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', received_at))) AS hour_start, count(*) AS requests,
+       count(*) FILTER (WHERE reason IS NULL) AS valid, count(*) FILTER (WHERE reason IS NOT NULL) AS invalid
+FROM req GROUP BY 1
+"""
+
+
 def hourly_submissions_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream running hourly request counts (valid and invalid) with a 7-hour lateness allowance."""
     base = work or work_dir(spark, "hourly-counts")
