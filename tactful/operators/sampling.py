@@ -77,11 +77,54 @@ def holdout(df: DataFrame, train: DataFrame, key: str = "qid") -> DataFrame:
     return df.join(train.select(key).distinct(), key, "left_anti")
 
 
-def cap_rows(df: DataFrame, n: int, order_by: list[Column]) -> DataFrame:
+def cap_rows(df: DataFrame, n: int, order_by: list[Column] | None = None) -> DataFrame:
     """The first ``n`` rows in a repeatable order, numbered from 1 as ``rn``.
 
     The sort is a top-k (``TakeOrderedAndProject``), so at most ``n`` rows ever
     meet in one task; numbering them needs no further shuffle of the input.
+    Without an order this is a plain ``limit`` (any ``n`` rows, no ``rn``).
     """
+    if not order_by:
+        return df.limit(n)
     top = df.orderBy(*order_by).limit(n)
     return top.withColumn("rn", F.row_number().over(Window.orderBy(*order_by)))
+
+
+def random_split(df: DataFrame, weights: tuple[float, ...] = (0.8, 0.2), seed: int = 100,
+                 key: str | None = None) -> list[DataFrame]:
+    """Disjoint parts of roughly the given relative sizes.
+
+    With a ``key`` part i takes the rows whose u(seed, key) falls in its range
+    of [0, 1), so the split ignores partitioning and keeps each key's rows
+    together; without one it is Spark's ``randomSplit``.
+    """
+    if key is None:
+        return df.randomSplit(list(weights), seed)
+    total = float(sum(weights))
+    bounds, acc = [], 0.0
+    for w in weights:
+        bounds.append((acc / total, (acc + w) / total))
+        acc += w
+    u = keyed_uniform(seed, key)
+    parts = []
+    for i, (lo, hi) in enumerate(bounds):
+        cond = (u >= lo) & ((u < hi) if i < len(bounds) - 1 else F.lit(True))
+        parts.append(df.where(cond))
+    return parts
+
+
+def stratified_sample(df: DataFrame, label: str, fractions: dict | DataFrame, seed: int = 42,
+                      key: str | None = None) -> DataFrame:
+    """Keep each labelled row with its class's probability.
+
+    ``fractions`` is a class -> fraction mapping or a (label, fraction) table.
+    With a ``key`` the choice is u(seed, key) < fraction (repeatable, key-stable);
+    without one it is Spark's ``sampleBy``.  Rows with a null label are dropped.
+    """
+    labelled = df.where(F.col(label).isNotNull())
+    if key is None:
+        mapping = fractions if isinstance(fractions, dict) else {r[label]: r["fraction"] for r in fractions.collect()}
+        return labelled.stat.sampleBy(label, mapping, seed)
+    table = fractions if isinstance(fractions, DataFrame) else df.sparkSession.createDataFrame(
+        list(fractions.items()), [label, "fraction"])
+    return stratified_keyed_sample(labelled, table, label, key, seed)
