@@ -7,7 +7,6 @@ import datetime as dt
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from tactful.operators import uploads
 from tactful.plans import uploads as upload_jobs
