@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tactful.ml.stages import WordVectorPooler, document_stage, keyed_hash_encoder_stages, tokenizer_stage
 from tactful.operators import metrics, sampling
+from tactful.session import checkpoint_root
 from tactful.sources import files
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,16 @@ def labelled_rows(questions: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.col("target").cast("double"))
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to the shared checkpoint folder.
+
+    Training rows feed the class-weight aggregate, the fit and the test scoring;
+    without this the de-duplicating shuffle over the input would run for each.
+    """
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def keyed_train_test(rows: DataFrame, seed: int = 100, train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
     split = sampling.keyed_split(rows, "qid", seed, train_fraction)
     cols = rows.columns
@@ -190,14 +201,14 @@ def fit_and_evaluate(spark: SparkSession, stages: list, train: DataFrame, test:
 
 def train_hashed_text(spark: SparkSession, questions: DataFrame, model_root: str | None, reg: float = LIGHT_REG) -> TrainedModel:
     """Weighted LR on 16,384 binary hashed token indicators, keyed 80/20 split."""
-    train, test = keyed_train_test(labelled_rows(questions))
+    train, test = keyed_train_test(materialized(labelled_rows(questions)))
     return fit_and_evaluate(spark, hashed_text_stages(), train, test, reg=reg, weighted=True, kind="text",
                             model_root=model_root, keep=["qid", "question_text", "target"])
 
 
 def train_hashed_encoder(spark: SparkSession, questions: DataFrame, model_root: str | None, reg: float = DEFAULT_REG) -> TrainedModel:
     """The sentence flow with the 512-slot keyed-hash encoder as the sentence encoder."""
-    train, test = keyed_train_test(labelled_rows(questions))
+    train, test = keyed_train_test(materialized(labelled_rows(questions)))
     return fit_and_evaluate(spark, hashed_encoder_stages(), train, test, reg=reg, weighted=True, kind="sentence",
                             model_root=model_root, keep=["qid", "question_text", "target"])
 
@@ -210,7 +221,7 @@ def train_sentence(spark: SparkSession, vectors_ok: DataFrame, model_root: str |
     rows = vectors_ok.select("qid", "target", array_to_vector("features").alias("features")).withColumn(
         "label", F.col("target").cast("double")
     )
-    train, test = keyed_train_test(rows)
+    train, test = keyed_train_test(materialized(rows))
     return fit_and_evaluate(spark, [], train, test, reg=reg, weighted=True, kind="sentence",
                             model_root=model_root, keep=["qid", "target"])
 
@@ -219,6 +230,6 @@ def train_word(spark: SparkSession, questions: DataFrame, dictionary: DataFrame,
                reg: float = DEFAULT_REG, dim: int = 50, pooling: str = "mean") -> TrainedModel:
     """Unweighted LR on pooled word vectors (``pooling`` 'mean' or 'legacy');
     stratified keyed sample for training."""
-    train, test = stratified_train_test(labelled_rows(questions))
+    train, test = stratified_train_test(materialized(labelled_rows(questions)))
     return fit_and_evaluate(spark, word_stages(dictionary, dim, pooling), train, test, reg=reg, weighted=False, kind="word",
                             model_root=model_root, keep=["qid", "question_text", "target"])

@@ -66,9 +66,11 @@ def known_tokens(word_vectors: DataFrame, dim: int = 50) -> DataFrame:
 def lookup_join(left: DataFrame, dict_df: DataFrame, on: str = "token", how: str = "left",
                 limit_bytes: int = BROADCAST_LIMIT_BYTES, dim: int = 50) -> DataFrame:
     """Join ``left`` to a dictionary, broadcasting the dictionary only when it is
-    proven small (row count x estimated row size under ``limit_bytes``)."""
-    rows = dict_df.count()
-    estimate = rows * (dim * 8 + 64)
+    proven small: its rows times (``dim`` doubles + overhead), plus the key bytes,
+    measured in one aggregation, must stay under ``limit_bytes``."""
+    stats = dict_df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(on)).alias("key_bytes")).first()
+    rows = stats["rows"] or 0
+    estimate = rows * (dim * 8 + 48) + (stats["key_bytes"] or 0)
     if estimate <= limit_bytes:
         return left.join(F.broadcast(dict_df), on, how)
     log.info("dictionary of %d rows (~%d bytes) is joined with a shuffle", rows, estimate)
