@@ -24,10 +24,11 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tactful.ml.scoring import prediction_columns
 from tactful.ml.stages import WordVectorPooler, document_stage, keyed_hash_encoder_stages, tokenizer_stage
 from tactful.operators import metrics, sampling
 from tactful.session import checkpoint_root
@@ -133,10 +134,7 @@ def warn_if_constant(model: PipelineModel, name: str) -> None:
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``score`` (class-1 probability) and integer ``prediction``."""
-    out = model.transform(rows)
-    return out.select(
-        *keep, vector_to_array("probability")[1].alias("score"), F.col("prediction").cast("int").alias("prediction")
-    )
+    return prediction_columns(model.transform(rows)).select(*keep, "score", "prediction")
 
 
 def evaluate(predictions: DataFrame, label: str = "target") -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ silently changing types downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUESTIONS = T.StructType([
@@ -89,3 +90,14 @@ def question_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def word_vectors(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "word_vectors")
+
+
+def read_word_vectors_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a word-vector dictionary in GloVe text form (``token v1 v2 ... vd`` per line)
+    as ``token STRING, vector ARRAY<FLOAT>``; lines split across all tasks."""
+    parts = F.split(F.col("value"), " ")
+    lines = spark.read.text(path).where(F.length(F.trim("value")) > 0)
+    return lines.select(
+        F.element_at(parts, 1).alias("token"),
+        F.transform(F.slice(parts, 2, F.size(parts) - 1), lambda x: x.cast("float")).alias("vector"),
+    )
