@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tactful.ml import scoring
@@ -77,3 +78,40 @@ def test_hourly_stream_equals_batch(spark, small, tmp_path):
     jobs.start_hourly_counts(spark, small, f"{base}/counts", f"{base}/checkpoint",
                              glob="submissions.parquet").awaitTermination()
     assert sorted(jobs.hourly_counts_result(spark, f"{base}/counts").collect()) == sorted(want.collect())
+
+
+def write_chunks(spark, small, folder, name, order, chunks=4):
+    """The table split into ``chunks`` Parquet files in ``order``, as files arriving over time."""
+    rows = spark.read.parquet(f"{small}/{name}.parquet").withColumn("_i", F.row_number().over(Window.orderBy(order, "request_id")))
+    n = rows.count()
+    for k in range(chunks):
+        part = rows.where((F.col("_i") > k * n // chunks) & (F.col("_i") <= (k + 1) * n // chunks)).drop("_i")
+        part.coalesce(1).write.parquet(f"{folder}/part-{k}")
+    return [f"{folder}/part-{k}" for k in range(chunks)]
+
+
+def test_hourly_counts_do_not_depend_on_micro_batches(spark, small, tmp_path):
+    src = str(tmp_path / "src")
+    write_chunks(spark, small, src, "submissions", "logged_at")
+    out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    jobs.start_hourly_counts(spark, f"{src}/*", out, ckpt, files_per_batch=1).awaitTermination()
+    assert spark.read.parquet(out).select("batch_id").distinct().count() > 1
+    req = subs.distinct_requests(spark.read.parquet(f"{small}/submissions.parquet"))
+    want = req.groupBy(utc_hour_start("received_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if("is_valid").alias("valid"),
+        F.count_if(~F.col("is_valid")).alias("invalid"))
+    assert sorted(jobs.hourly_counts_result(spark, out).collect()) == sorted(want.collect())
+
+
+def test_moderation_does_not_depend_on_micro_batches(spark, small, tmp_path):
+    src = str(tmp_path / "src")
+    write_chunks(spark, small, src, "submissions", "logged_at")
+    base = str(tmp_path / "run")
+    model = scoring.load_model(text_model_path(spark, small))
+    jobs.start_moderation(spark, f"{src}/*", model, f"{base}/store", f"{base}/rejects", f"{base}/ckpt",
+                          writer="w", files_per_batch=1).awaitTermination()
+    got = typed_store.read_store(spark, f"{base}/store")
+    assert got.select("batch_key").distinct().count() > 1
+    batch = scoring_jobs.score_submissions_batch(spark, small)
+    cols = ["request_id", "question_text", "score", "target"]
+    assert sorted(got.select(cols).collect()) == sorted(batch.select(cols).collect())
