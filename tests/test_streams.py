@@ -80,9 +80,9 @@ def test_hourly_stream_equals_batch(spark, small, tmp_path):
     assert sorted(jobs.hourly_counts_result(spark, f"{base}/counts").collect()) == sorted(want.collect())
 
 
-def write_chunks(spark, small, folder, name, order, chunks=4):
+def write_chunks(spark, small, folder, name, order, chunks=4, key="request_id"):
     """The table split into ``chunks`` Parquet files in ``order``, as files arriving over time."""
-    rows = spark.read.parquet(f"{small}/{name}.parquet").withColumn("_i", F.row_number().over(Window.orderBy(order, "request_id")))
+    rows = spark.read.parquet(f"{small}/{name}.parquet").withColumn("_i", F.row_number().over(Window.orderBy(order, key)))
     n = rows.count()
     for k in range(chunks):
         part = rows.where((F.col("_i") > k * n // chunks) & (F.col("_i") <= (k + 1) * n // chunks)).drop("_i")
@@ -115,3 +115,15 @@ def test_moderation_does_not_depend_on_micro_batches(spark, small, tmp_path):
     batch = scoring_jobs.score_submissions_batch(spark, small)
     cols = ["request_id", "question_text", "score", "target"]
     assert sorted(got.select(cols).collect()) == sorted(batch.select(cols).collect())
+
+
+def test_upload_ingest_does_not_depend_on_micro_batches(spark, tmp_path):
+    odd = data_dir("odd")
+    src = str(tmp_path / "src")
+    write_chunks(spark, odd, src, "question_files", "uploaded_at", chunks=3, key="file_id")
+    out = str(tmp_path / "records")
+    jobs.start_upload_ingest(spark, f"{src}/*", out, str(tmp_path / "ckpt"), files_per_batch=1).awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.select("batch_id").distinct().count() > 1
+    want = uploads.load_question_uploads(spark, odd)
+    assert sorted(got.drop("batch_id").collect()) == sorted(want.collect())
