@@ -97,3 +97,10 @@ def test_curve_area_of_roc_curve_is_auc(spark, root, rows_per_bucket):
     roc = evaluation.roc_curve(spark, root)
     area = metrics.curve_area(roc, "fpr", "tpr", "threshold", True, max_buckets=64, rows_per_bucket=rows_per_bucket)
     assert area.first()["area"] == pytest.approx(evaluation.roc_auc(spark, root).first()["auc"], abs=1e-12)
+
+
+def test_report_with_a_class_never_predicted(spark):
+    rows = spark.createDataFrame([(0, 0), (0, 0), (1, 0)], "label int, prediction int")
+    rep = {r["class"]: r for r in metrics.classification_report(rows).collect()}
+    assert (rep["1"].precision, rep["1"].recall, rep["1"].f1) == (0.0, 0.0, 0.0)
+    assert rep["0"].recall == 1.0 and rep["macro avg"].support == 3

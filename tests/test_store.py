@@ -64,3 +64,17 @@ def test_feed_order_and_json(spark):
 def test_empty_feed(spark):
     empty = spark.createDataFrame([], store.STORE_SCHEMA)
     assert store.recent_questions(empty, 10).count() == 0
+
+
+def test_failed_import_leaves_the_store_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "store")
+    bad = questions(spark).withColumn(
+        "question_text", F.when(F.col("qid") == "q2", F.raise_error(F.lit("unreadable row"))).otherwise(F.col("question_text"))
+    )
+    try:
+        store.import_questions_once(spark, bad.repartition(3), path)
+    except Exception:
+        pass
+    assert store.read_store(spark, path).count() == 0
+    assert store.import_questions_once(spark, questions(spark), path) == 1
+    assert store.read_store(spark, path).count() == 3
