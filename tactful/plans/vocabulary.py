@@ -294,6 +294,7 @@ def sentence_vector_check(spark: SparkSession, root: str) -> DataFrame:
     per = qv.groupBy("qid").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("embedding").alias("distinct_embeddings"),
+        F.max(F.col("embedding").isNull().cast("int")).alias("has_null"),
         F.max("embedding").alias("embedding"),
     )
     known = tables.questions(spark, root).select("qid").distinct().withColumn("in_questions", F.lit(True))
@@ -303,19 +304,21 @@ def sentence_vector_check(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("distinct_embeddings") == 0, "null")
         .when(F.col("distinct_embeddings") > 1, "conflict")
         .when(~vectors.full_vector("embedding", SENTENCE_DIM, finite=True), "bad_length")
-        .when(F.col("rows") > 1, "repeated")
+        # Several identical rows: more rows than distinct values (null counting as one).
+        .when(F.col("rows") > F.col("distinct_embeddings") + F.col("has_null"), "repeated")
     )
     return joined.select("qid", "rows", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
 SENTENCE_VECTOR_CHECK_SQL = """
-WITH g AS (SELECT qid, count(*) AS rows, count(DISTINCT embedding) AS n, max(embedding) AS e
+WITH g AS (SELECT qid, count(*) AS rows, count(DISTINCT embedding) AS n, max(embedding) AS e,
+                  max(CASE WHEN embedding IS NULL THEN 1 ELSE 0 END) AS has_null
            FROM question_vectors GROUP BY qid),
 p AS (SELECT qid, rows,
         CASE WHEN qid NOT IN (SELECT qid FROM questions) THEN 'orphan'
              WHEN n = 0 THEN 'null' WHEN n > 1 THEN 'conflict'
              WHEN len(e) <> 64 OR len(list_filter(e, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0 THEN 'bad_length'
-             WHEN rows > 1 THEN 'repeated' END AS problem FROM g)
+             WHEN rows > n + has_null THEN 'repeated' END AS problem FROM g)
 SELECT * FROM p WHERE problem IS NOT NULL
 """
 
