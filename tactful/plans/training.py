@@ -20,7 +20,7 @@ from tactful.sources import tables
 _saved_text_models: dict[tuple[str, str, float], str] = {}
 
 
-def _usable_sentence_vectors(spark: SparkSession, root: str) -> DataFrame:
+def usable_sentence_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Labelled (qid, target) rows whose qid has exactly one usable 64-value vector."""
     q = tables.questions(spark, root).where(F.col("target").isin(0, 1)).select("qid", "target").distinct()
     status = vectors.sentence_vector_status(tables.question_vectors(spark, root), SENTENCE_DIM)
@@ -54,7 +54,7 @@ def hashed_text_report(spark: SparkSession, root: str) -> DataFrame:
 
 def train_sentence_model(spark: SparkSession, root: str, reg: float = flows.DEFAULT_REG) -> DataFrame:
     """Test-row predictions of the weighted sentence-vector model (default settings: 10 iterations, regParam 0.3, elasticNetParam 0.8)."""
-    result = flows.train_sentence(spark, _usable_sentence_vectors(spark, root), work_dir(spark, "models"), reg)
+    result = flows.train_sentence(spark, usable_sentence_vectors(spark, root), work_dir(spark, "models"), reg)
     return result.predictions
 
 
@@ -95,7 +95,7 @@ def fit_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit elastic-net LR on the sentence vectors with the default settings
     (10 iterations, regParam 0.3, elasticNetParam 0.8), weighted and unweighted;
     one summary row per fitted model."""
-    rows = _usable_sentence_vectors(spark, root).select(
+    rows = usable_sentence_vectors(spark, root).select(
         "qid", "target", array_to_vector("features").alias("features"), F.col("target").cast("double").alias("label")
     )
     train, _ = flows.keyed_train_test(rows)
@@ -112,7 +112,7 @@ def model_sparsity_check(spark: SparkSession, root: str) -> DataFrame:
     one (0.05), for hashed-text features and for sentence vectors."""
     text_train, _ = flows.keyed_train_test(flows.labelled_rows(tables.questions(spark, root)))
     text_feats = Pipeline(stages=flows.hashed_text_stages()).fit(text_train).transform(text_train)
-    sent = _usable_sentence_vectors(spark, root).select(
+    sent = usable_sentence_vectors(spark, root).select(
         "qid", "target", array_to_vector("features").alias("features"), F.col("target").cast("double").alias("label")
     )
     sent_train, _ = flows.keyed_train_test(sent)
