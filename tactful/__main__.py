@@ -14,6 +14,8 @@ import importlib
 import inspect
 import pkgutil
 
+from pyspark.sql import DataFrame
+
 import tactful.plans as plans_pkg
 
 
@@ -22,8 +24,10 @@ def jobs() -> dict:
     for info in pkgutil.iter_modules(plans_pkg.__path__):
         mod = importlib.import_module(f"tactful.plans.{info.name}")
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == mod.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if (fn.__module__ == mod.__name__ and not name.startswith("_") and returns_frame
+                    and list(sig.parameters)[:2] == ["spark", "root"]):
                 found[name] = fn
     return found
 
