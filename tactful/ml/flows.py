@@ -84,15 +84,17 @@ def stratified_train_test(rows: DataFrame, seed: int = 42, fraction: float = 0.8
 
 
 def with_training_weights(train: DataFrame) -> DataFrame:
-    """Class weights from the training rows' positive share.
+    """Class weights from the training rows' positive share r: positives 1 - r, others r.
 
-    When the training rows hold only one class the share is 0 or 1 and the
-    balancing weights would zero out every row; the weights are then uniform and
-    the fit yields a constant model (reported by :func:`warn_if_constant`).
+    Balanced weights need both classes.  When the training rows hold only one
+    class the weights are uniform instead, a warning says so, and the fit yields
+    a constant model.
     """
-    r = sampling.positive_share(train, "target", 1)
-    balanced = sampling.add_class_weights(train, "target", r, 1, "weight")
-    return balanced.withColumn("weight", F.when((r > 0) & (r < 1), F.col("weight")).otherwise(F.lit(1.0)))
+    r = sampling.class_ratio(train, "target", 1).first()["ratio"]
+    if r is None or r <= 0.0 or r >= 1.0:
+        log.warning("training rows hold a single class (positive share %s); class weights are uniform", r)
+        return train.withColumn("weight", F.lit(1.0))
+    return sampling.add_class_weights(train, "target", r, 1, "weight")
 
 
 def logistic_regression(reg: float = DEFAULT_REG, weighted: bool = True, max_iter: int = DEFAULT_MAX_ITER,
