@@ -127,3 +127,25 @@ def test_upload_ingest_does_not_depend_on_micro_batches(spark, tmp_path):
     assert got.select("batch_id").distinct().count() > 1
     want = uploads.load_question_uploads(spark, odd)
     assert sorted(got.drop("batch_id").collect()) == sorted(want.collect())
+
+
+def test_redelivered_rows_in_later_files_are_processed_once(spark, small, tmp_path):
+    files_src, subs_src = str(tmp_path / "files"), str(tmp_path / "subs")
+    qf = spark.read.parquet(f"{small}/question_files.parquet")
+    qf.coalesce(1).write.parquet(f"{files_src}/a")
+    qf.limit(1).coalesce(1).write.parquet(f"{files_src}/b")
+    out = str(tmp_path / "records")
+    jobs.start_upload_ingest(spark, f"{files_src}/*", out, str(tmp_path / "c1"), files_per_batch=1).awaitTermination()
+    assert spark.read.parquet(out).drop("batch_id").count() == uploads.load_question_uploads(spark, small).count()
+
+    log = spark.read.parquet(f"{small}/submissions.parquet")
+    log.coalesce(1).write.parquet(f"{subs_src}/a")
+    first_valid = subs.parse_submissions(log).where("is_valid").orderBy("logged_at").limit(1).select(*log.columns)
+    first_valid.coalesce(1).write.parquet(f"{subs_src}/b")
+    base = str(tmp_path / "run")
+    model = scoring.load_model(text_model_path(spark, small))
+    jobs.start_moderation(spark, f"{subs_src}/*", model, f"{base}/store", f"{base}/rejects", f"{base}/c2",
+                          writer="w", files_per_batch=1).awaitTermination()
+    stored = typed_store.read_store(spark, f"{base}/store")
+    assert stored.count() == stored.select("request_id").distinct().count()
+    assert stored.count() == subs.distinct_requests(log).where("is_valid").count()
