@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tactful.ml.scoring import prediction_columns
 from tactful.ml.stages import WordVectorPooler, document_stage, keyed_hash_encoder_stages, tokenizer_stage
 from tactful.operators import metrics, sampling
-from tactful.session import checkpoint_root
+from tactful.session import materialized
 from tactful.sources import files
 
 log = logging.getLogger(__name__)
@@ -60,16 +60,6 @@ def labelled_rows(questions: DataFrame) -> DataFrame:
     return rows.withColumn("label", F.col("target").cast("double"))
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """``rows`` written once to the shared checkpoint folder.
-
-    Training rows feed the class-weight aggregate, the fit and the test scoring;
-    without this the de-duplicating shuffle over the input would run for each.
-    """
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint(eager=True)
-
-
 def keyed_train_test(rows: DataFrame, seed: int = 100, train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
     split = sampling.keyed_split(rows, "qid", seed, train_fraction)
     cols = rows.columns

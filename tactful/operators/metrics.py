@@ -25,7 +25,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tactful.session import checkpoint_root
+from tactful.session import materialized
 
 ROWS_PER_BUCKET = 2_000_000
 
@@ -50,8 +50,7 @@ def threshold_table(scored: DataFrame, label: str = "label", score: str = "score
     )
     # The aggregate feeds both the cut points and the running sums: write it once
     # to the shared checkpoint folder instead of scanning the input twice.
-    checkpoint_root(scored.sparkSession)
-    per_score = per_score.checkpoint(eager=True)
+    per_score = materialized(per_score)
 
     grid = [i / max_buckets for i in range(1, max_buckets)]
     stats = per_score.agg(F.count(F.lit(1)).alias("d"), F.percentile_approx("threshold", grid, 10_000).alias("q")).first()
@@ -229,12 +228,11 @@ def curve_area(curve: DataFrame, x: str, y: str, order: str, descending: bool =
     joined to the last point of the bucket before it (one row per bucket).
     """
     key = F.col(order).cast("double")
-    checkpoint_root(curve.sparkSession)
     ordered = curve.select(
         F.when(key.isNull(), F.lit(float("-inf") if descending else float("inf"))).otherwise(-key if descending else key).alias("_k"),
         F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"),
     )
-    ordered = ordered.checkpoint(eager=True)
+    ordered = materialized(ordered)
     stats = ordered.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_k", [i / max_buckets for i in range(1, max_buckets)], 10_000).alias("q")).first()
     wanted = max(1, min(max_buckets, math.ceil((stats["n"] or 0) / rows_per_bucket)))
     step = max_buckets / wanted

@@ -119,14 +119,17 @@ GROUP BY nfc_text HAVING count(DISTINCT question_text) >= 2
 
 def validate_training_questions(spark: SparkSession, root: str) -> DataFrame:
     """Mark each distinct labelled row clean or rejected; write the clean training
-    table and the quarantine table, and return both read back."""
+    table and the quarantine table, and return both read back.
+
+    Both tables come from one pass: the report is written once, partitioned by
+    ``status``, so ``<out>/status=training`` is the training table and
+    ``<out>/status=quarantine`` the quarantine table.
+    """
     report = quality.validate_questions(tables.questions(spark, root))
     out = work_dir(spark, "validated-questions")
-    report.where(F.col("reason").isNull()).write.parquet(f"{out}/training")
-    report.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/training")
-    rejected = spark.read.parquet(f"{out}/quarantine")
-    return clean.unionByName(rejected).select(*quality.QUESTION_KEY, "copies", "reason")
+    status = F.when(F.col("reason").isNull(), "training").otherwise("quarantine")
+    report.withColumn("status", status).write.partitionBy("status").parquet(out)
+    return spark.read.parquet(out).select(*quality.QUESTION_KEY, "copies", "reason")
 
 
 VALIDATE_TRAINING_QUESTIONS_SQL = f"""

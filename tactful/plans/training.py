@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tactful.ml import flows
 from tactful.operators import metrics, vectors
 from tactful.plans.vocabulary import SENTENCE_DIM, WORD_DIM
-from tactful.session import work_dir
+from tactful.session import materialized, work_dir
 from tactful.sources import tables
 
 _saved_text_models: dict[tuple[str, str, float], str] = {}
@@ -65,7 +65,7 @@ def train_sentence_model_hashed_encoder(spark: SparkSession, root: str, reg: flo
 
 def train_word_model(spark: SparkSession, root: str, reg: float = flows.DEFAULT_REG) -> DataFrame:
     """Test-row predictions of the unweighted mean-word-vector model."""
-    dictionary = flows.materialized(vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM))
+    dictionary = materialized(vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM))
     return flows.train_word(spark, tables.questions(spark, root), dictionary, work_dir(spark, "models"), reg).predictions
 
 
@@ -154,7 +154,7 @@ def tune_regularization(spark: SparkSession, root: str, grid: tuple[float, ...]
 def model_agreement(spark: SparkSession, root: str, reg: float = flows.LIGHT_REG) -> DataFrame:
     """How often the word-vector and hashed-text models agree on the keyed test rows."""
     q = tables.questions(spark, root)
-    dictionary = flows.materialized(vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM))
+    dictionary = materialized(vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM))
     word = flows.train_word(spark, q, dictionary, None, reg)
     hashed = flows.train_hashed_text(spark, q, None, reg)
     _, test = flows.keyed_train_test(flows.labelled_rows(q))
