@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tactful.operators import uploads
-from tactful.session import work_dir
+from tactful.session import materialized, work_dir
 from tactful.sources import files, tables
 
 log = logging.getLogger(__name__)
@@ -19,9 +19,13 @@ log = logging.getLogger(__name__)
 def load_question_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Every record of every uploaded file, with the declared three-column schema.
 
-    Records whose label is unreadable are kept with a null target and counted.
+    Records whose label is unreadable are kept with a null target and counted
+    (the count is logged).  The parsed records are materialised once, so the
+    count and the caller's use share one parse.
     """
-    records = uploads.parse_label_files(tables.question_files(spark, root))
+    records = materialized(uploads.parse_label_files(tables.question_files(spark, root)))
+    unreadable = records.where(F.col("target").isNull()).count()
+    log.warning("%d uploaded records have an unreadable label", unreadable)
     return records.select("file_id", "path", "uploaded_at", "record_no", "qid", "question_text", "target_raw", "target")
 
 
@@ -75,7 +79,7 @@ def merge_question_uploads(spark: SparkSession, root: str) -> DataFrame:
     invalid upload records go to a quarantine table with file_id and record_no.
     """
     out = work_dir(spark, "merged-training")
-    records = uploads.parse_label_files(tables.question_files(spark, root))
+    records = materialized(uploads.parse_label_files(tables.question_files(spark, root)))
     invalid = records.where(F.col("target").isNull() | F.col("question_text").isNull())
     invalid.select("file_id", "record_no", "qid", "question_text", "target_raw").write.parquet(f"{out}/quarantine")
     merged = uploads.merge_uploads(tables.questions(spark, root), records)
