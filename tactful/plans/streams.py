@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tactful.ml import scoring
 from tactful.plans.submission_log import DUCKDB_PARSED
 from tactful.plans.training import text_model_path
+from tactful.plans.uploads import LOAD_QUESTION_UPLOADS_SQL
 from tactful.session import work_dir
 from tactful.sources import store as typed_store
 from tactful.streaming import jobs
@@ -31,6 +32,10 @@ def moderate_submission_stream(spark: SparkSession, root: str, work: str | None
     return rows.select("request_id", "qid", "question_text", "score", "target", "origin", "ingested_at")
 
 
+# The final records equal the batch parse of every uploaded file.
+QUESTION_UPLOAD_STREAM_SQL = LOAD_QUESTION_UPLOADS_SQL
+
+
 def question_upload_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the uploaded label files into a parsed-records table, each file once."""
     base = work or work_dir(spark, "upload-ingest")

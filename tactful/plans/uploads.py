@@ -13,7 +13,24 @@ from tactful.sources import files, tables
 
 log = logging.getLogger(__name__)
 
-# DuckDB has no CSV-in-a-column reader; only jobs that do not parse bodies carry a statement.
+# DuckDB: the same record and field cutting with RE2 (which needs no possessive quantifiers).
+DUCKDB_RECORDS = r"""
+recs AS (
+  SELECT file_id, path, uploaded_at, unnest(r) AS rec, generate_subscripts(r, 1) - 1 AS record_no
+  FROM (SELECT *, regexp_extract_all(body, '(?:"(?:[^"]|"")*"|[^"\r\n])+') AS r FROM question_files)),
+flds AS (SELECT *, regexp_extract_all(',' || rec, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS fs FROM recs WHERE record_no > 0),
+unq AS (SELECT file_id, path, uploaded_at, record_no,
+          list_transform(fs, lambda x: nullif(CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS v
+        FROM flds),
+records AS (
+  SELECT file_id, path, uploaded_at, record_no::INTEGER AS record_no, v[1] AS qid, v[2] AS question_text,
+         v[3] AS target_raw, CASE WHEN v[3] = '1' THEN 1 WHEN v[3] = '0' THEN 0 END AS target
+  FROM unq),
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY qid ORDER BY uploaded_at DESC, file_id DESC, record_no DESC) AS k
+    FROM records WHERE target IS NOT NULL AND question_text IS NOT NULL) WHERE k = 1)
+"""
 
 
 def load_question_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -29,6 +46,9 @@ def load_question_uploads(spark: SparkSession, root: str) -> DataFrame:
     return records.select("file_id", "path", "uploaded_at", "record_no", "qid", "question_text", "target_raw", "target")
 
 
+LOAD_QUESTION_UPLOADS_SQL = f"WITH {DUCKDB_RECORDS} SELECT file_id, path, uploaded_at, record_no, qid, question_text, target_raw, target FROM records"
+
+
 def upload_label_audit(spark: SparkSession, root: str) -> DataFrame:
     """Records per raw label value, and whether the value is readable."""
     records = uploads.parse_label_files(tables.question_files(spark, root))
@@ -37,6 +57,11 @@ def upload_label_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+UPLOAD_LABEL_AUDIT_SQL = f"""WITH {DUCKDB_RECORDS}
+SELECT target_raw, count(*) AS records, coalesce(target_raw IN ('0', '1'), false) AS readable FROM records GROUP BY target_raw
+"""
+
+
 def upload_file_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Label files uploaded more than once with identical content."""
     f = tables.question_files(spark, root)
@@ -86,6 +111,14 @@ def merge_question_uploads(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, merged, f"{out}/training")
 
 
+MERGE_QUESTION_UPLOADS_SQL = f"""WITH {DUCKDB_RECORDS}
+SELECT DISTINCT qid, question_text, target, 'base' AS source, NULL::BIGINT AS file_id
+FROM questions WHERE qid NOT IN (SELECT qid FROM winners)
+UNION ALL
+SELECT qid, question_text, target, 'upload', file_id FROM winners
+"""
+
+
 def upload_relabels(spark: SparkSession, root: str) -> DataFrame:
     """qids whose winning upload label differs from a label in the base table."""
     records = uploads.parse_label_files(tables.question_files(spark, root))
@@ -98,3 +131,11 @@ def upload_relabels(spark: SparkSession, root: str) -> DataFrame:
     return joined.where(F.exists("old_targets", lambda t: t != F.col("target"))).select(
         "qid", "old_targets", F.col("target").alias("new_target"), "file_id"
     )
+
+
+UPLOAD_RELABELS_SQL = f"""WITH {DUCKDB_RECORDS},
+old AS (SELECT qid, list_sort(list(DISTINCT target)) AS old_targets FROM questions WHERE target IS NOT NULL GROUP BY qid)
+SELECT w.qid, old.old_targets, w.target AS new_target, w.file_id
+FROM winners w JOIN old USING (qid)
+WHERE len(list_filter(old.old_targets, lambda t: t <> w.target)) > 0
+"""
