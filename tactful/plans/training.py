@@ -5,6 +5,8 @@ tables beside it, and returns the test predictions."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +15,12 @@ from pyspark.sql import types as T
 
 from tactful.ml import flows
 from tactful.operators import metrics, vectors
-from tactful.plans.vocabulary import SENTENCE_DIM, WORD_DIM
+from tactful.plans.vocabulary import SENTENCE_DIM, WORD_DIM, word_vector_check
 from tactful.session import materialized, work_dir
 from tactful.sources import tables
 
+log = logging.getLogger(__name__)
+
 _saved_text_models: dict[tuple[str, str, float], str] = {}
 
 
@@ -64,7 +68,15 @@ def train_sentence_model_hashed_encoder(spark: SparkSession, root: str, reg: flo
 
 
 def train_word_model(spark: SparkSession, root: str, reg: float = flows.DEFAULT_REG) -> DataFrame:
-    """Test-row predictions of the unweighted mean-word-vector model."""
+    """Test-row predictions of the unweighted mean-word-vector model.
+
+    Problems in the word-vector table (malformed or repeated tokens) are counted
+    and reported before any vector lookup.
+    """
+    problems = word_vector_check(spark, root).groupBy("problem").count().collect()
+    if problems:
+        log.warning("word-vector table problems before lookup: %s",
+                    ", ".join(f"{r['problem']}={r['count']}" for r in problems))
     dictionary = materialized(vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM))
     return flows.train_word(spark, tables.questions(spark, root), dictionary, work_dir(spark, "models"), reg).predictions
 

@@ -89,14 +89,6 @@ FROM r WHERE copies >= 2 GROUP BY body
 """
 
 
-def _publish(spark: SparkSession, df: DataFrame, final: str) -> DataFrame:
-    """Write ``df`` to a staging folder and rename it to ``final`` in one step."""
-    staging = final.rstrip("/") + "._staging"
-    df.write.parquet(staging)
-    files.rename(spark, staging, final)
-    return spark.read.parquet(final)
-
-
 def merge_question_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Upsert valid uploaded labels into the training set (latest upload wins).
 
@@ -108,7 +100,7 @@ def merge_question_uploads(spark: SparkSession, root: str) -> DataFrame:
     invalid = records.where(F.col("target").isNull() | F.col("question_text").isNull())
     invalid.select("file_id", "record_no", "qid", "question_text", "target_raw").write.parquet(f"{out}/quarantine")
     merged = uploads.merge_uploads(tables.questions(spark, root), records)
-    return _publish(spark, merged, f"{out}/training")
+    return files.publish(spark, merged, f"{out}/training")
 
 
 MERGE_QUESTION_UPLOADS_SQL = f"""WITH {DUCKDB_RECORDS}

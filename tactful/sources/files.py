@@ -26,3 +26,21 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def publish(spark: SparkSession, df, final: str):
+    """Write ``df`` to a staging folder next to ``final`` and move it into place in
+    one rename, so readers see either the old table or the whole new one.
+
+    An existing ``final`` is first moved aside to ``<final>.previous-<id>``; it is
+    kept, not deleted.  Returns the published table, read back.
+    """
+    import uuid
+
+    tag = uuid.uuid4().hex[:12]
+    staging = f"{final.rstrip('/')}._staging-{tag}"
+    df.write.parquet(staging)
+    if exists(spark, final):
+        rename(spark, final, f"{final.rstrip('/')}.previous-{tag}")
+    rename(spark, staging, final)
+    return spark.read.parquet(final)

@@ -78,3 +78,15 @@ def test_failed_import_leaves_the_store_as_it_was(spark, tmp_path):
     assert store.read_store(spark, path).count() == 0
     assert store.import_questions_once(spark, questions(spark), path) == 1
     assert store.read_store(spark, path).count() == 3
+
+
+def test_publish_replaces_a_table_in_one_step(spark, tmp_path):
+    from tactful.sources import files
+
+    final = str(tmp_path / "training")
+    first = spark.createDataFrame([(1,)], "x int")
+    second = spark.createDataFrame([(2,), (3,)], "x int")
+    assert [r.x for r in files.publish(spark, first, final).collect()] == [1]
+    assert sorted(r.x for r in files.publish(spark, second, final).collect()) == [2, 3]
+    kept = [p.name for p in tmp_path.iterdir() if p.name.startswith("training.previous-")]
+    assert len(kept) == 1
