@@ -104,3 +104,20 @@ def test_report_with_a_class_never_predicted(spark):
     rep = {r["class"]: r for r in metrics.classification_report(rows).collect()}
     assert (rep["1"].precision, rep["1"].recall, rep["1"].f1) == (0.0, 0.0, 0.0)
     assert rep["0"].recall == 1.0 and rep["macro avg"].support == 3
+
+
+def test_threshold_table_with_a_dominant_score(spark):
+    import random
+
+    import pandas as pd
+
+    rng = random.Random(5)
+    rows = [(int(rng.random() < 0.3), 0.5 if i % 3 == 0 else round(rng.random(), 3)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "label int, score double")
+    got = metrics.threshold_table(df, "label", "score", 1, max_buckets=32, rows_per_bucket=20)
+    pdf = pd.DataFrame(rows, columns=["label", "score"])
+    g = pdf.groupby("score").label.agg(at_pos="sum", n="size").sort_index(ascending=False)
+    g["at_neg"] = g.n - g.at_pos
+    g["tp"], g["fp"] = g.at_pos.cumsum(), g.at_neg.cumsum()
+    want = sorted((s, int(r.tp), int(r.fp), int(r.at_pos), int(r.at_neg)) for s, r in g.iterrows())
+    assert sorted((r.threshold, r.tp, r.fp, r.at_pos, r.at_neg) for r in got.collect()) == want
