@@ -237,19 +237,23 @@ def vocabulary_coverage(spark: SparkSession, root: str) -> DataFrame:
     per_doc = flagged.groupBy("qid", "question_text").agg(
         F.count("token").alias("n"), F.count_if(F.col("token").isNotNull() & F.col("known")).alias("k")
     )
-    doc_stats = per_doc.agg(F.count(F.lit(1)).alias("questions"), F.count_if(F.col("n") == F.col("k")).alias("fully_known"))
+    # Two aggregation branches: per document, and per distinct token.  The token
+    # branch comes back as one struct-valued scalar, so it runs once.
+    doc_stats = per_doc.agg(
+        F.count(F.lit(1)).alias("questions"), F.count_if(F.col("n") == F.col("k")).alias("fully_known"),
+        F.sum("n").cast("bigint").alias("total_tokens"), F.sum("k").cast("bigint").alias("known_tokens"),
+    )
     tok = flagged.where(F.col("token").isNotNull())
-    tok_stats = tok.agg(F.count(F.lit(1)).alias("total_tokens"), F.count_if("known").alias("known_tokens"))
     distinct_stats = tok.groupBy("token").agg(F.max("known").alias("known")).agg(
         F.count(F.lit(1)).alias("distinct_tokens"), F.count_if("known").alias("known_distinct")
     )
-    return distinct_stats.select(
-        "distinct_tokens", "known_distinct",
-        tok_stats.select("total_tokens").scalar().alias("total_tokens"),
-        tok_stats.select("known_tokens").scalar().alias("known_tokens"),
-        F.try_divide(tok_stats.select("known_tokens").scalar().cast("double"), tok_stats.select("total_tokens").scalar()).alias("token_coverage"),
-        doc_stats.select("questions").scalar().alias("questions"),
-        doc_stats.select("fully_known").scalar().alias("fully_known"),
+    d = distinct_stats.select(F.struct("distinct_tokens", "known_distinct")).scalar()
+    return doc_stats.select(
+        d["distinct_tokens"].alias("distinct_tokens"), d["known_distinct"].alias("known_distinct"),
+        F.coalesce("total_tokens", F.lit(0)).alias("total_tokens"),
+        F.coalesce("known_tokens", F.lit(0)).alias("known_tokens"),
+        F.try_divide(F.col("known_tokens").cast("double"), F.col("total_tokens")).alias("token_coverage"),
+        "questions", "fully_known",
     )
 
 
