@@ -152,9 +152,9 @@ def binned_roc_area(table: DataFrame, num_bins: int = 1000) -> DataFrame:
     then integrates the reduced curve.  The reduced set has at most
     ``num_bins + 1`` rows, so ordering it in one task is cheap.
     """
-    d = table.agg(F.max("rank").alias("d"))
-    g = F.greatest(F.lit(1), F.ceil(d.select("d").scalar() / F.lit(num_bins)))
-    kept = table.where((F.col("rank") % g == 0) | (F.col("rank") == d.select("d").scalar()))
+    d = table.agg(F.max("rank").alias("d")).select("d").scalar()
+    g = F.greatest(F.lit(1), F.ceil(d / F.lit(num_bins)))
+    kept = table.where((F.col("rank") % g == 0) | (F.col("rank") == d))
     pts = kept.select("rank", _ratio(F.col("fp"), F.col("N")).alias("x"), _ratio(F.col("tp"), F.col("P")).alias("y"))
     w = Window.orderBy("rank")
     area = (F.col("x") - F.lag("x", 1, 0.0).over(w)) * (F.col("y") + F.lag("y", 1, 0.0).over(w)) / 2

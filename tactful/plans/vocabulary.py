@@ -175,7 +175,8 @@ def top_tokens_by_class(spark: SparkSession, root: str, k: int = 50, min_docs: i
     docs = _labelled_docs(spark, root).agg(
         F.count_if(F.col("target") == 1).alias("P"), F.count_if(F.col("target") == 0).alias("N")
     )
-    p, n = docs.select("P").scalar(), docs.select("N").scalar()
+    pn = docs.select(F.struct("P", "N")).scalar()
+    p, n = pn["P"], pn["N"]
     scored = freq.where(F.col("docs") >= min_docs).withColumn(
         "log_odds",
         F.ln((F.col("pos_docs") + 1) / (p + 2)) - F.ln((F.col("neg_docs") + 1) / (n + 2)),
