@@ -77,16 +77,44 @@ def holdout(df: DataFrame, train: DataFrame, key: str = "qid") -> DataFrame:
     return df.join(train.select(key).distinct(), key, "left_anti")
 
 
-def cap_rows(df: DataFrame, n: int, order_by: list[Column] | None = None) -> DataFrame:
+def order_proxy(col: str) -> Column:
+    """A bigint that never decreases as a string increases in byte order: the first
+    seven UTF-8 bytes read as a big-endian number (shorter strings padded with 0)."""
+    prefix = F.rpad(F.hex(F.substring(F.col(col).cast("binary"), 1, 7)), 14, "0")
+    return F.conv(prefix, 16, 10).cast("bigint")
+
+
+def cap_rows(df: DataFrame, n: int, order_by: list[Column] | None = None, lead: str | None = None,
+             accuracy: int = 10_000) -> DataFrame:
     """The first ``n`` rows in a repeatable order, numbered from 1 as ``rn``.
 
-    The sort is a top-k (``TakeOrderedAndProject``), so at most ``n`` rows ever
-    meet in one task; numbering them needs no further shuffle of the input.
-    Without an order this is a plain ``limit`` (any ``n`` rows, no ``rn``).
+    A plain ``orderBy().limit(n)`` merges every task's local top ``n`` in one
+    task, which grows with the number of tasks.  When ``lead`` names the first
+    (ascending, non-null) sort column, candidates are narrowed first: a
+    distributed quantile sketch of an order-preserving proxy of ``lead`` gives a
+    cut-off holding about ``2n`` rows, a count confirms it holds at least ``n``
+    (otherwise the wider set is kept), and the exact top-``n`` is taken from the
+    candidates only.  Every row before the cut-off is a candidate, so the result
+    is exact.  Without an order this is a plain ``limit`` (any ``n`` rows, no ``rn``).
     """
     if not order_by:
         return df.limit(n)
-    top = df.orderBy(*order_by).limit(n)
+    candidates = df
+    if lead is not None:
+        keyed = df.withColumn("_proxy", order_proxy(lead))
+        size = keyed.count()
+        for _ in range(3):
+            if size <= 4 * n:
+                break
+            q = min(1.0, 2.0 * n / size + 2.0 / accuracy)
+            cut = keyed.agg(F.percentile_approx("_proxy", q, accuracy)).first()[0]
+            narrowed = keyed.where(F.col("_proxy") <= cut)
+            m = narrowed.count()
+            if m < n or m >= size:
+                break
+            keyed, size = narrowed, m
+        candidates = keyed.drop("_proxy")
+    top = candidates.orderBy(*order_by).limit(n)
     return top.withColumn("rn", F.row_number().over(Window.orderBy(*order_by)))
 
 

@@ -99,7 +99,7 @@ def capped_training_rows(spark: SparkSession, root: str, n: int = 100_000) -> Da
     """The first ``n`` labelled rows ordered by qid, text and label (nulls first)."""
     q = tables.questions(spark, root)
     order = [F.col("qid").asc(), F.col("question_text").asc_nulls_first(), F.col("target").asc_nulls_first()]
-    return sampling.cap_rows(q, n, order).select("rn", "qid", "question_text", "target")
+    return sampling.cap_rows(q, n, order, lead="qid").select("rn", "qid", "question_text", "target")
 
 
 CAPPED_TRAINING_ROWS_SQL = """

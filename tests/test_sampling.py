@@ -42,3 +42,20 @@ def test_class_weights_balance(spark, root):
     pos, other = w.agg(F.sum(F.when(F.col("target") == 1, F.col("weight"))),
                        F.sum(F.when(F.col("target") == 1, None).otherwise(F.col("weight")))).first()
     assert abs(pos - other) < 1e-6
+
+
+def test_capped_rows_narrowing_is_exact(spark, root):
+    q = spark.read.parquet(f"{root}/questions.parquet")
+    order = [F.col("qid").asc(), F.col("question_text").asc_nulls_first(), F.col("target").asc_nulls_first()]
+    for n in (1, 7, 150, 1000):
+        narrowed = sampling.cap_rows(q, n, order, lead="qid").orderBy("rn").collect()
+        plain = sampling.cap_rows(q, n, order).orderBy("rn").collect()
+        assert narrowed == plain
+        assert [r.rn for r in narrowed] == list(range(1, n + 1))
+
+
+def test_order_proxy_is_monotone(spark):
+    words = ["", "a", "ab", "ab\\u0000", "abc", "abcdefgh", "abcdefgz", "b", "é", "zz"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    rows = sorted(df.select("w", sampling.order_proxy("w").alias("p")).collect(), key=lambda r: r.w.encode())
+    assert all(a.p <= b.p for a, b in zip(rows, rows[1:]))
