@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tactful.operators import vectors
+from tactful.session import materialized
 from tactful.sources import tables
 
 WORD_DIM = 50
@@ -141,9 +142,7 @@ def _labelled_docs(spark: SparkSession, root: str) -> DataFrame:
     return vectors.question_tokens(q, ["qid", "question_text", "target"])
 
 
-def token_frequencies(spark: SparkSession, root: str) -> DataFrame:
-    """Per token: occurrences and documents containing it, overall and per class."""
-    docs = _labelled_docs(spark, root)
+def _frequencies(docs: DataFrame) -> DataFrame:
     per_doc = docs.select("qid", "question_text", "target", F.explode("tokens").alias("token")).groupBy(
         "qid", "question_text", "target", "token"
     ).agg(F.count(F.lit(1)).alias("occ"))
@@ -155,6 +154,11 @@ def token_frequencies(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def token_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Per token: occurrences and documents containing it, overall and per class."""
+    return _frequencies(_labelled_docs(spark, root))
+
+
 TOKEN_FREQUENCIES_SQL = f"""
 WITH docs AS (SELECT DISTINCT qid, question_text, target FROM questions WHERE target IN (0, 1)),
 occ AS (SELECT qid, question_text, target, unnest({DUCKDB_TOKENS}) AS token FROM docs),
@@ -171,8 +175,9 @@ def top_tokens_by_class(spark: SparkSession, root: str, k: int = 50, min_docs: i
     Each class's list is a top-k (``orderBy().limit()``), so no task ever sorts
     the whole vocabulary.
     """
-    freq = token_frequencies(spark, root)
-    docs = _labelled_docs(spark, root).agg(
+    labelled = materialized(_labelled_docs(spark, root))
+    freq = _frequencies(labelled)
+    docs = labelled.agg(
         F.count_if(F.col("target") == 1).alias("P"), F.count_if(F.col("target") == 0).alias("N")
     )
     pn = docs.select(F.struct("P", "N")).scalar()
