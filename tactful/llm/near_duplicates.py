@@ -26,6 +26,7 @@ BINS = BANDS * BAND_BINS
 #: A bucket's centre comes from one of so many orders of all documents, so buckets of the same documents mostly agree on it.
 ORDERS = 4
 
+_ORDER_FLIPS = [0, 0x2A6D5B3C71E94F15, 0x5592A4C38E16B0EA, 0x7FFFFFFFFFFFFFFF]
 _EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 #: When bin i is empty, it tries the others in the order of row i.
 _PROBES = np.random.default_rng(3).permuted(np.tile(np.arange(BINS, dtype=np.uint16), (BINS, 1)), axis=1)
@@ -86,13 +87,18 @@ def _confirmed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_links(sketches: DataFrame) -> DataFrame:
-    """``centre, member`` of each bucket's star; ``sketches`` has ``id, n_shingles, bands`` of different sets."""
-    members = sketches.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("size"))
-    order = F.xxhash64("id", F.pmod("bucket", F.lit(ORDERS)))
-    stars = materialized(members.groupBy("bucket").agg(F.min(F.struct(order.alias("place"), F.col("id").alias("centre"), F.col("size").alias("centre_size"))).alias("least"),
-                                                       F.count("*").alias("n")).where("n > 1").select("bucket", "least.centre", "least.centre_size"))
-    close = (100 * F.least("size", "centre_size") >= SIMILARITY_PERCENT * F.greatest("size", "centre_size")) & (F.col("id") != F.col("centre"))
-    return members.join(stars, "bucket").where(close).select("centre", F.col("id").alias("member")).distinct()
+    """``centre, member`` of each bucket's star; ``sketches`` has ``id, n_shingles, bands`` of different sets.
+
+    The centre is the smallest id after flipping some of its bits; which bits depends on the bucket's order.
+    """
+    members = sketches.select(F.explode("bands").alias("bucket"), "id")
+    flips = F.element_at(F.array(*map(F.lit, _ORDER_FLIPS)), F.pmod("bucket", F.lit(ORDERS)).cast("int") + 1)
+    stars = materialized(members.groupBy("bucket").agg(F.min(F.col("id").bitwiseXOR(flips)).alias("least"), F.count("*").alias("n")).where("n > 1").select(
+        "bucket", F.col("least").bitwiseXOR(flips).alias("centre")))
+    links = members.join(stars, "bucket").where("id != centre").select("centre", F.col("id").alias("member")).distinct()
+    size = lambda end: sketches.select(F.col("id").alias(end), F.col("n_shingles").alias(f"{end}_size"))
+    least, most = (f("centre_size", "member_size") for f in (F.least, F.greatest))
+    return links.join(size("centre"), "centre").join(size("member"), "member").where(100 * least >= SIMILARITY_PERCENT * most).select("centre", "member")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from tactful.llm import batches
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_200_000
 
 _TAIL = re.compile(rb"(?<=[a-z])([.,])(?=\s|$)")
 

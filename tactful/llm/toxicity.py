@@ -21,8 +21,9 @@ from tactful.llm import batches
 
 WORD = re.compile(r"[^\W\d_]+")
 QUOTES = re.compile(r"[\"“”„«»]")
-#: Shorter terms must match exactly.
+#: Shorter terms, and those that fewer toxic texts hold, must match exactly.
 FUZZY_LENGTH = 5
+FUZZY_SHARE = 0.05
 STEM_LENGTHS = (4, 5, 6, 7)
 #: Characters on either side of a match that form its context.
 CONTEXT = 40
@@ -31,58 +32,72 @@ WINDOW_WORDS_APART = 200
 
 @dataclass
 class Trie:
-    """Terms of the lexicon; a stem ends in a node that accepts whatever follows."""
+    """Terms of the lexicon; a stem ends in a node that accepts whatever follows.
 
-    next: list[dict[str, int]] = field(default_factory=lambda: [{}])
-    weight: list[float] = field(default_factory=lambda: [0.0])
-    stem: list[bool] = field(default_factory=lambda: [False])
-    fuzzy: list[bool] = field(default_factory=lambda: [False])
+    Node 0 is the root of all terms.  Terms that may be misspelled are also held under node 1, which keeps the
+    automaton's work small however many terms there are.
+    """
+
+    next: list[dict[str, int]] = field(default_factory=lambda: [{}, {}])
+    weight: list[float] = field(default_factory=lambda: [0.0, 0.0])
+    stem: list[bool] = field(default_factory=lambda: [False, False])
     heads: set[str] = field(default_factory=set)
     tails: set[str] = field(default_factory=set)
 
-    def add(self, term: str, weight: float, stem: bool = False) -> None:
-        node = 0
-        for letter in term:
-            if letter not in self.next[node]:
-                self.next[node][letter] = len(self.next)
-                self.next.append({})
-                self.weight.append(0.0)
-                self.stem.append(False)
-                self.fuzzy.append(False)
-            node = self.next[node][letter]
-        self.weight[node], self.stem[node], self.fuzzy[node] = weight, stem, len(term) >= FUZZY_LENGTH and not stem
-        self.heads.add(term[:2])
-        if self.fuzzy[node]:
+    def add(self, term: str, weight: float, stem: bool = False, fuzzy: bool = False) -> None:
+        for node in (0, 1) if fuzzy else (0,):
+            for letter in term:
+                if letter not in self.next[node]:
+                    self.next[node][letter] = len(self.next)
+                    self.next.append({})
+                    self.weight.append(0.0)
+                    self.stem.append(False)
+                node = self.next[node][letter]
+            self.weight[node], self.stem[node] = weight, stem
+        if fuzzy:
+            self.heads.add(term[:2])
             self.tails.add(term[-2:])
 
     def match(self, word: str) -> tuple[float, int] | None:
-        """(weight, edits) of the best term within one edit of ``word``, exact matches first."""
-        if word[:2] not in self.heads and word[-2:] not in self.tails:
-            return None  # one edit leaves either the first or the last two letters of a term as they are
-        states, found = {0: 0}, []
-        for letter in (*word, ""):
-            self._skip(states)
-            found += [(-edits, self.weight[node]) for node, edits in states.items()
-                      if self.weight[node] and (edits == 0 or self.fuzzy[node]) and (not letter or self.stem[node])]
-            after: dict[int, int] = {}
-            for node, edits in states.items():
-                for reached, cost in ((self.next[node].get(letter), edits), *(((n, edits + 1) for n in (node, *self.next[node].values())) if not edits else ())):
-                    if reached is not None and cost < after.get(reached, 2):
-                        after[reached] = cost
-            states = after
-        return (max(found)[1], -max(found)[0]) if found else None
-
-    def _skip(self, states: dict[int, int]) -> None:
-        """Add the nodes reached by leaving out one letter of a term."""
-        for node in [n for n, edits in states.items() if not edits]:
-            for n in self.next[node].values():
-                states.setdefault(n, 1)
+        """(weight, edits) of the term or stem that ``word`` is, else of the best term one edit away."""
+        node, found = 0, 0.0
+        for letter in word:
+            node = self.next[node].get(letter, -1)
+            if node < 0:
+                break
+            if self.stem[node]:
+                found = self.weight[node]
+        if node > 0 and self.weight[node]:
+            found = self.weight[node]
+        if found:
+            return found, 0
+        # one edit leaves either the first or the last two letters of a term as they are
+        if word[:2] in self.heads or word[-2:] in self.tails:
+            near = max((self.weight[n] for n in self._one_edit_away(word)), default=0.0)
+            return (near, 1) if near else None
+        return None
+
+    def _one_edit_away(self, word: str) -> set[int]:
+        """Nodes that the Levenshtein automaton of ``word`` reaches with one edit spent."""
+        exact, edited = 1, set()
+        for letter in word:
+            children = self.next[exact].values() if exact >= 0 else ()
+            edited.update(children)  # a letter of the term is missing in the word
+            edited = {n for node in edited if (n := self.next[node].get(letter)) is not None}
+            if exact >= 0:
+                edited.update((exact, *children))  # an extra letter, or a wrong one
+                exact = self.next[exact].get(letter, -1)
+        return edited | (set(self.next[exact].values()) if exact >= 0 else set())
+
+
+#: Weights of the evidence where the labels say nothing: none, exact, misspelled and quoted matches.
+PRIOR = np.array([-3.0, 3.0, 1.0, 0.5])
 
 
 @dataclass
 class ToxicityModel:
     trie: Trie
-    weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, 3.0, 1.0, 0.5]))
+    weights: np.ndarray = field(default_factory=PRIOR.copy)
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """One row per text: 1, then the densest window's weight of exact, misspelled and quoted matches."""
@@ -117,7 +132,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.evidence(texts) @ self.weights))
 
 
-def learn_lexicon(labelled: DataFrame, min_share: float = 0.004, min_documents: int = 3, min_odds: float = 30.0) -> Trie:
+def learn_lexicon(labelled: DataFrame, min_share: float = 0.01, min_documents: int = 3, min_odds: float = 30.0) -> Trie:
     """Words and stems that mark toxic texts: held by ``min_share`` of them and ``min_odds`` times as common there.
 
     Equal texts count once.  The lexicon's size is bounded: a text of n words supports n terms at most, and each
@@ -138,7 +153,7 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.004, min_documents:
         (F.col("bad") >= max(min_documents, min_share * sizes[1])) & (F.col("odds") >= min_odds)).collect()}
     for term, (bad, weight) in sorted(found.items()):
         if term[-1] != "*":
-            trie.add(term, weight)
+            trie.add(term, weight, fuzzy=len(term) >= FUZZY_LENGTH and bad >= FUZZY_SHARE * sizes[1])
         elif found.get(term[:-1], (0, 0))[0] < bad and not any(
                 t[-1] == "*" and len(t) > len(term) and t.startswith(term[:-1]) and n >= 0.9 * bad for t, (n, _) in found.items()) and not any(
                 t[-1] != "*" and t.startswith(term[:-1]) and n >= 0.9 * bad for t, (n, _) in found.items()):
@@ -147,12 +162,12 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.004, min_documents:
 
 
 def fit_weights(evidence: np.ndarray, labels: np.ndarray, ridge: float = 0.01, steps: int = 30) -> np.ndarray:
-    """Ridge logistic regression by Newton steps."""
-    w = np.zeros(evidence.shape[1])
+    """Logistic regression by Newton steps, with a ridge penalty around ``PRIOR``."""
+    w = PRIOR.copy()
     penalty = ridge * len(labels) / 100 * np.eye(len(w))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-evidence @ w))
-        step = np.linalg.solve((evidence * (p * (1 - p))[:, None]).T @ evidence + penalty + 1e-6 * np.eye(len(w)), evidence.T @ (labels - p) - penalty @ w)
+        step = np.linalg.solve((evidence * (p * (1 - p))[:, None]).T @ evidence + penalty + 1e-6 * np.eye(len(w)), evidence.T @ (labels - p) - penalty @ (w - PRIOR))
         w += np.clip(step, -2, 2)
     return w
 
