@@ -15,8 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Token pattern: letter/digit runs joined by ' or -, or one other visible character.
-TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\n\r\f]"
+# Token pattern: letter/digit runs joined by ' or -, or one other visible character.  The repeats are
+# possessive, so a long chain of joined parts needs no stack.
+TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+|[^\p{L}\p{N} \t\n\r\f]"
 
 
 def _col(c: Column | str) -> Column:

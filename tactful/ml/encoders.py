@@ -61,7 +61,7 @@ class BatchSentenceEncoder(Transformer, HasInputCol, HasOutputCol, DefaultParams
 
 
 # Token pattern of tactful.functions.text, for Python's ``regex`` module.
-_PY_TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*|[^\p{L}\p{N} \t\n\r\f]"
+_PY_TOKEN_PATTERN = r"[\p{L}\p{N}]++(?:['-][\p{L}\p{N}]++)*+|[^\p{L}\p{N} \t\n\r\f]"
 
 
 def keyed_hash_encoder(size: int = 512, seed: int = 0):
