@@ -194,9 +194,9 @@ def top_tokens_by_class(spark: SparkSession, root: str, k: int = 50, min_docs: i
             "token", "pos_docs", "neg_docs", "log_odds",
         )
 
-    # Rank on log-odds rounded to 9 places so that equal ratios (6/2 and 9/3)
+    # The ratio orders tokens as the log-odds do, and equal ratios (6/2 and 9/3)
     # tie exactly and fall back to the token order.
-    ranked = F.round("log_odds", 9)
+    ranked = (F.col("pos_docs") + 1) / (F.col("neg_docs") + 1)
     return top(1, ranked.desc()).unionByName(top(0, ranked.asc()))
 
 
@@ -209,8 +209,8 @@ f AS (SELECT token, count(*) AS docs, count(*) FILTER (WHERE target = 1) AS pos_
 pn AS (SELECT count(*) FILTER (WHERE target = 1) AS P, count(*) FILTER (WHERE target = 0) AS N FROM docs),
 s AS (SELECT token, pos_docs, neg_docs, ln((pos_docs + 1) / (P + 2)::DOUBLE) - ln((neg_docs + 1) / (N + 2)::DOUBLE) AS log_odds
       FROM f, pn WHERE docs >= 5),
-r AS (SELECT 1 AS target, row_number() OVER (ORDER BY round(log_odds, 9) DESC, token) AS rank, * FROM s
-      UNION ALL SELECT 0, row_number() OVER (ORDER BY round(log_odds, 9) ASC, token), * FROM s)
+r AS (SELECT 1 AS target, row_number() OVER (ORDER BY (pos_docs + 1) / (neg_docs + 1)::DOUBLE DESC, token) AS rank, * FROM s
+      UNION ALL SELECT 0, row_number() OVER (ORDER BY (pos_docs + 1) / (neg_docs + 1)::DOUBLE ASC, token), * FROM s)
 SELECT target, rank::INTEGER AS rank, token, pos_docs, neg_docs, log_odds FROM r WHERE rank <= 50
 """
 
