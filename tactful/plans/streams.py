@@ -6,8 +6,6 @@ process everything available, and returns the table it wrote, read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +14,28 @@ from tactful.plans.submission_log import DUCKDB_PARSED
 from tactful.plans.training import text_model_path
 from tactful.plans.uploads import LOAD_QUESTION_UPLOADS_SQL
 from tactful.session import work_dir
+from tactful.sources import files
 from tactful.sources import store as typed_store
+from tactful.sources.tables import table_path
 from tactful.streaming import jobs
 
 
+def table_source(spark: SparkSession, root: str, name: str) -> dict[str, str]:
+    """Where a stream finds the files of a table, be it a folder of part files or one file."""
+    path = table_path(root, name)
+    return {"source": path} if files.is_folder(spark, path) else {"source": root, "glob": f"{name}.parquet"}
+
+
 def moderate_submission_stream(spark: SparkSession, root: str, work: str | None = None,
                                model_path: str | None = None) -> DataFrame:
-    """Stream the submissions through a saved text model into the store (and rejects)."""
+    """Stream the submissions through a saved text model into the store (and rejects).
+
+    Called again with the same ``work`` it goes on from its checkpoint.
+    """
     base = work or work_dir(spark, "moderation")
     model = scoring.load_model(model_path or text_model_path(spark, root))
-    q = jobs.start_moderation(spark, root, model, f"{base}/store", f"{base}/rejects", f"{base}/checkpoint",
-                              writer=f"stream-{uuid.uuid4().hex[:8]}", glob="submissions.parquet")
+    q = jobs.start_moderation(spark, model=model, store=f"{base}/store", rejects=f"{base}/rejects",
+                              checkpoint=f"{base}/checkpoint", **table_source(spark, root, "submissions"))
     q.awaitTermination()
     rows = typed_store.read_store(spark, f"{base}/store")
     return rows.select("request_id", "qid", "question_text", "score", "target", "origin", "ingested_at")
@@ -39,7 +48,8 @@ QUESTION_UPLOAD_STREAM_SQL = LOAD_QUESTION_UPLOADS_SQL
 def question_upload_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream the uploaded label files into a parsed-records table, each file once."""
     base = work or work_dir(spark, "upload-ingest")
-    q = jobs.start_upload_ingest(spark, root, f"{base}/records", f"{base}/checkpoint", glob="question_files.parquet")
+    q = jobs.start_upload_ingest(spark, out=f"{base}/records", checkpoint=f"{base}/checkpoint",
+                                 **table_source(spark, root, "question_files"))
     q.awaitTermination()
     rows = spark.read.parquet(f"{base}/records")
     return rows.select("file_id", "path", "uploaded_at", F.col("record_no").cast("int"), "qid", "question_text",
@@ -57,6 +67,7 @@ FROM req GROUP BY 1
 def hourly_submissions_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream running hourly request counts (valid and invalid) with a 7-hour lateness allowance."""
     base = work or work_dir(spark, "hourly-counts")
-    q = jobs.start_hourly_counts(spark, root, f"{base}/counts", f"{base}/checkpoint", glob="submissions.parquet")
+    q = jobs.start_hourly_counts(spark, out=f"{base}/counts", checkpoint=f"{base}/checkpoint",
+                                 **table_source(spark, root, "submissions"))
     q.awaitTermination()
     return jobs.hourly_counts_result(spark, f"{base}/counts")

@@ -4,6 +4,8 @@ tests), otherwise the query keeps polling the source folder."""
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,9 @@ from tactful.functions.timeparts import utc_hour_start
 from tactful.ml import scoring
 from tactful.operators import submissions as subs
 from tactful.operators import uploads
+from tactful.session import materialized
 from tactful.sources import files
+from tactful.sources import store as typed_store
 from tactful.sources.tables import QUESTION_FILES, SUBMISSIONS
 
 
@@ -34,32 +38,45 @@ def _start(df: DataFrame, fn, checkpoint: str, trigger_once: bool, mode: str = "
     return writer.start()
 
 
+def _not_yet_written(batch: DataFrame, written: DataFrame, key: str, time: str) -> DataFrame:
+    """Rows of ``batch`` whose request no other micro-batch has written.
+
+    Copies of a request share ``received_at``, which ``written`` holds as ``time``, so only the batch's own time
+    range is read.
+    """
+    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+    seen = written.where((F.col("batch_key") != key) & F.col(time).between(first, last)).select("request_id")
+    return batch.join(seen, "request_id", "left_anti")
+
+
 def start_moderation(spark: SparkSession, source: str, model: PipelineModel, store: str, rejects: str,
-                     checkpoint: str, writer: str, glob: str | None = None, trigger_once: bool = True,
-                     files_per_batch: int | None = None, dedupe_delay: str = "1 hour") -> StreamingQuery:
+                     checkpoint: str, writer: str | None = None, glob: str | None = None, trigger_once: bool = True,
+                     files_per_batch: int | None = None) -> StreamingQuery:
     """Classify arriving submissions; store every valid request once; quarantine invalid ones.
 
-    Redelivered copies carry the same ``request_id`` and ``logged_at``; a
-    watermark on ``logged_at`` bounds the de-duplication state.  Micro-batch
-    ``b`` writes store and rejects partitions ``<writer>-<b>`` with overwrite,
-    so a replay replaces its own rows.  A new checkpoint needs a new ``writer``
-    name, because batch ids restart at 0.
+    Rows may arrive in any order and however late.  Redelivered copies are dropped within a micro-batch and against
+    what earlier ones wrote.  Micro-batch ``b`` overwrites the partitions ``<writer>-<b>`` of store and rejects, so a
+    replay replaces its own rows.  ``writer`` is by default the id that the checkpoint keeps for the stream.
     """
     arriving = read_folder(spark, source, SUBMISSIONS, glob, files_per_batch)
-    once = arriving.withWatermark("logged_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
+    started = Future()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        key = f"{writer}-{batch_id}"
-        parsed = subs.parse_submissions(batch).persist()
-        parsed.where(~F.col("is_valid")).select(*subs.LOG_COLUMNS, "reason").write.mode("overwrite").parquet(
-            f"{rejects}/batch_key={key}"
-        )
-        valid = parsed.where("is_valid")
+        key = f"{writer or started.result()}-{batch_id}"
+        parsed = subs.parse_submissions(batch.dropDuplicates(["request_id"])).persist()
+        invalid, valid = parsed.where(~F.col("is_valid")), parsed.where("is_valid")
+        if files.exists(spark, rejects):
+            invalid = _not_yet_written(invalid, spark.read.parquet(rejects), key, "received_at")
+        invalid.select(*subs.LOG_COLUMNS, "reason").write.mode("overwrite").parquet(f"{rejects}/batch_key={key}")
+        valid = _not_yet_written(valid, typed_store.read_store(spark, store), key, "ingested_at")
         scored = scoring.score_texts(model, valid, ["request_id", "received_at", "client_id", "question_text"])
-        scoring.append_scored(scored, store, key)
+        # written at once: the store is read above and may not be overwritten while it is read
+        scoring.append_scored(materialized(scored), store, key)
         parsed.unpersist()
 
-    return _start(once, process, checkpoint, trigger_once)
+    query = _start(arriving, process, checkpoint, trigger_once)
+    started.set_result(str(query.id))
+    return query
 
 
 def start_upload_ingest(spark: SparkSession, source: str, out: str, checkpoint: str, glob: str | None = None,

@@ -33,6 +33,15 @@ def drop_last_commit(checkpoint):
         os.remove(crc)
 
 
+def replay_first_batch(checkpoint):
+    """Forget that the first micro-batch, which holds all the data, ended; the next start runs it again."""
+    for log, keep in (("commits", -1), ("offsets", 0)):
+        for name in os.listdir(os.path.join(checkpoint, log)):
+            number = name.strip(".").removesuffix(".crc")
+            if number.isdigit() and int(number) > keep:
+                os.remove(os.path.join(checkpoint, log, name))
+
+
 def test_moderation_stream_equals_batch_and_survives_restart(spark, small, tmp_path):
     base = str(tmp_path)
     out = streams.moderate_submission_stream(spark, small, base)
@@ -42,13 +51,8 @@ def test_moderation_stream_equals_batch_and_survives_restart(spark, small, tmp_p
     assert out.select("request_id").distinct().count() == out.count()
     n = out.count()
 
-    model = scoring.load_model(text_model_path(spark, small))
-    # Only the first run's writer name can replace its own micro-batch partitions.
-    writer = typed_store.read_store(spark, f"{base}/store").select("batch_key").first()[0].rsplit("-", 1)[0]
-    drop_last_commit(f"{base}/checkpoint")
-    q = jobs.start_moderation(spark, small, model, f"{base}/store", f"{base}/rejects", f"{base}/checkpoint",
-                              writer=writer, glob="submissions.parquet")
-    q.awaitTermination()
+    replay_first_batch(f"{base}/checkpoint")
+    streams.moderate_submission_stream(spark, small, base)
     assert typed_store.read_store(spark, f"{base}/store").count() == n
     rejects = spark.read.parquet(f"{base}/rejects")
     assert rejects.count() == rejects.select("request_id").distinct().count()
@@ -117,6 +121,28 @@ def test_moderation_does_not_depend_on_micro_batches(spark, small, tmp_path):
     assert sorted(got.select(cols).collect()) == sorted(batch.select(cols).collect())
 
 
+def test_moderation_keeps_late_rows(spark, small, tmp_path):
+    src = str(tmp_path / "src")
+    for folder in reversed(write_chunks(spark, small, str(tmp_path / "parts"), "submissions", "logged_at")):
+        spark.read.parquet(folder).coalesce(1).write.parquet(f"{src}/{os.path.basename(folder)}")
+    base = str(tmp_path / "run")
+    model = scoring.load_model(text_model_path(spark, small))
+    jobs.start_moderation(spark, f"{src}/*", model, f"{base}/store", f"{base}/rejects", f"{base}/ckpt", files_per_batch=1).awaitTermination()
+    valid = subs.distinct_requests(spark.read.parquet(f"{small}/submissions.parquet")).where("is_valid").count()
+    assert typed_store.read_store(spark, f"{base}/store").count() == valid
+
+
+def test_streams_read_tables_of_several_files(spark, small, tmp_path):
+    root = str(tmp_path / "root")
+    for name in ("submissions", "question_files", "questions"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    model = text_model_path(spark, small)
+    for job, more in ((streams.hourly_submissions_stream, {}), (streams.question_upload_stream, {}), (streams.moderate_submission_stream, {"model_path": model})):
+        one, many = (job(spark, r, **more) for r in (small, root))
+        keep = [c for c in one.columns if c != "qid" or job is streams.question_upload_stream]
+        assert sorted(one.select(keep).collect(), key=repr) == sorted(many.select(keep).collect(), key=repr)
+
+
 def test_upload_ingest_does_not_depend_on_micro_batches(spark, tmp_path):
     odd = data_dir("odd")
     src = str(tmp_path / "src")
