@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tactful.functions.keyed import keyed_hash
 from tactful.operators import metrics
+from tactful.session import materialized
 from tactful.sources import tables
 
 
@@ -208,3 +209,25 @@ SELECT sum((an_ / N::DOUBLE) * ((2 * tp - ap_) / P::DOUBLE) / 2) AS roc_auc,
 def approx_roc_auc_binned(spark: SparkSession, root: str) -> DataFrame:
     """ROC area from a curve reduced to at most 1,000 true points."""
     return metrics.binned_roc_area(_table(spark, root), 1000)
+
+
+def curve_area(spark: SparkSession, root: str) -> DataFrame:
+    """Trapezoid area under the plotted ROC and precision-recall curves, taken from their points."""
+
+    def area(name: str, curve: DataFrame, x: str, y: str) -> DataFrame:
+        points = materialized(curve)
+        known = F.count_if(F.col(x).isNull() | F.col(y).isNull()) == 0
+        return points.agg(F.count(F.lit(1)).alias("points"), known.alias("known")).crossJoin(metrics.curve_area(points, x, y, "threshold")).select(
+            F.lit(name).alias("curve"), "points", F.when(F.col("known"), F.col("area")).alias("area"))
+
+    return area("roc", roc_curve(spark, root), "fpr", "tpr").unionByName(area("pr", pr_curve(spark, root), "recall", "precision"))
+
+
+CURVE_AREA_SQL = f"""WITH points AS (
+SELECT 'roc' AS curve, threshold, fpr AS x, tpr AS y FROM ({ROC_CURVE_SQL})
+UNION ALL SELECT 'pr', threshold, recall, precision FROM ({PR_CURVE_SQL})),
+steps AS (SELECT *, lag(x) OVER w AS px, lag(y) OVER w AS py FROM points
+          WINDOW w AS (PARTITION BY curve ORDER BY threshold DESC NULLS FIRST))
+SELECT curve, count(*) AS points, CASE WHEN count(x) = count(*) AND count(y) = count(*) THEN sum((x - px) * (y + py) / 2) END AS area
+FROM steps GROUP BY curve
+"""
