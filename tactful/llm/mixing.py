@@ -19,6 +19,8 @@ MAX_EPOCHS = 4
 #: Each leaf's documents are summed in so many ranges of the seeded order; only the range that holds the end of the
 #: prefix is sorted.
 SLOTS = 4096
+#: The plan, one short row a leaf, goes to every task up to so many leaves; beyond, it is joined by a shuffle.
+BROADCAST_LEAVES = 100_000
 
 
 def token_count(text: Column) -> Column:
@@ -66,17 +68,18 @@ def mix(documents: DataFrame, tree: Mapping[str, Column], weights: Mapping[str,
     ``tree``: the levels from the top, each with its value for a document (null is a value of its own).
     ``weights``: by level, the weight of a value among its siblings, 1 if not named; weight 0 takes nothing.
     ``budget``: words to take in all, by default as many as there are; less comes out if every leaf has reached
-    ``max_epochs``.  Each leaf stays below its budget by less than one document.  Texts without words are taken with the
-    prefix they lie in.  An ``epoch`` column of the input is replaced, others stay as they are.
+    ``max_epochs``.  Each leaf stays below its budget by less than one document; rows of the same id and text are taken
+    together.  Texts without words are taken with the prefix they lie in.  An ``epoch`` column of the input is replaced, others stay as they are.
     """
     names = list(tree)
     keys = {f"n{i}": F.coalesce(F.concat(F.lit("="), tree[c].cast("string")), F.lit("")) for i, c in enumerate(names, 1)}
     place = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "text")
     rows = documents.select(F.struct(*(documents[c] for c in documents.columns if c != "epoch")).alias("row"), place.alias("place"),
-                            F.shiftrightunsigned(place, 52).cast("int").alias("slot"), token_count(F.col("text")).alias("tokens"),
+                            F.shiftrightunsigned(place, 52).cast("int").alias("slot"),
                             *(c.alias(k) for k, c in keys.items()), *(tree[c].cast("string").alias(f"v{i}") for i, c in enumerate(names, 1)))
     leaf = list(keys)
-    slots = materialized(rows.groupBy(*leaf, *(f"v{i}" for i in range(1, len(names) + 1)), "slot").agg(F.sum("tokens").alias("tokens")))
+    tokens = F.sum(token_count(F.col("row.text"))).alias("tokens")
+    slots = materialized(rows.groupBy(*leaf, *(f"v{i}" for i in range(1, len(names) + 1)), "slot").agg(tokens))
     supply = slots.groupBy(*(F.col(f"v{i}").alias(c) for i, c in enumerate(names, 1))).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(supply, names, weights, budget, max_epochs).drop("n0")
     up_to = Window.partitionBy(*leaf).orderBy("slot")
@@ -87,9 +90,12 @@ def mix(documents: DataFrame, tree: Mapping[str, Column], weights: Mapping[str,
     plan = materialized(ends.groupBy(*leaf).agg(
         F.first("epochs").alias("epochs"), F.first("prefix").alias("prefix"), F.coalesce(F.min(F.when(over, F.col("slot"))), F.lit(SLOTS)).alias("end_slot"),
         F.coalesce(F.max(F.when(~over, F.col("through"))), F.lit(0)).alias("before")))
-    planned = rows.join(plan, leaf)
-    whole = planned.where("slot != end_slot").withColumn("copies", F.col("epochs") + (F.col("slot") < F.col("end_slot")).cast("int"))
-    running = F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
-    edge = planned.where("slot = end_slot").withColumn("copies", F.col("epochs") + (F.col("before") + running <= F.col("prefix")).cast("int"))
-    taken = whole.unionByName(edge).where("copies > 0")
+    few = plan.count() <= BROADCAST_LEAVES
+    at_leaf = lambda table: F.broadcast(table) if few else table
+    edge = rows.join(at_leaf(plan.withColumnRenamed("end_slot", "slot")), [*leaf, "slot"]).groupBy(*leaf, "prefix", "before", "place").agg(tokens)
+    running = F.sum("tokens").over(Window.partitionBy(*leaf).orderBy("place"))
+    cuts = edge.withColumn("through", F.col("before") + running).where("through <= prefix").groupBy(*leaf).agg(F.max("place").alias("last_place"))
+    plan = materialized(plan.join(cuts, leaf, "left").select(*leaf, "epochs", "end_slot", "last_place"))
+    in_prefix = F.expr("slot < end_slot or slot = end_slot and coalesce(place <= last_place, false)")
+    taken = rows.join(at_leaf(plan), leaf).withColumn("copies", F.col("epochs") + in_prefix.cast("int")).where("copies > 0")
     return taken.select("row.*", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch"))
