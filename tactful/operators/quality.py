@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tactful.functions import text as tx
+from tactful.session import materialized
 
 QUESTION_KEY = ["qid", "question_text", "target"]
 
@@ -35,11 +36,11 @@ def validate_questions(df: DataFrame) -> DataFrame:
 
     Reasons, the first that applies: null_label, bad_label, null_text,
     blank_text, conflicting_qid; null means the row is clean.  Conflicts are
-    found by a per-qid aggregate joined back, so a qid with many rows is split
-    across tasks by adaptive skew handling rather than piled into one window.
+    found by a per-qid aggregate, written once and joined back, so that adaptive
+    skew handling can split a qid with many rows across tasks.
     """
     distinct_rows = df.groupBy(*QUESTION_KEY).agg(F.count(F.lit(1)).alias("copies"))
-    per_qid = distinct_rows.groupBy("qid").agg(F.count(F.lit(1)).alias("_variants"))
+    per_qid = materialized(distinct_rows.groupBy("qid").agg(F.count(F.lit(1)).alias("_variants")))
     y, t = F.col("target"), F.col("question_text")
     reason = (
         F.when(y.isNull(), "null_label")

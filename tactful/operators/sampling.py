@@ -61,12 +61,12 @@ def stratified_keyed_sample(df: DataFrame, fractions: DataFrame, label: str = "t
                             key: str = "qid", seed: int = 42) -> DataFrame:
     """Keep each labelled row when u(seed, key) is below its class's fraction.
 
-    ``fractions`` has one row per class (``label``, ``fraction``); it is tiny, so
-    the join is a broadcast once adaptive execution sees its size.
+    ``fractions`` has one row per class (``label``, ``fraction``), so it is
+    broadcast and the rows are never shuffled by their class.
     """
     labelled = df.where(F.col(label).isNotNull())
     return (
-        labelled.join(fractions.select(label, "fraction"), label, "inner")
+        labelled.join(F.broadcast(fractions.select(label, "fraction")), label, "inner")
         .where(keyed_uniform(seed, key) < F.col("fraction"))
         .select(*df.columns)
     )

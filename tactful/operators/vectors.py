@@ -4,8 +4,8 @@ Scale notes:
 
 * Word-vector dictionaries have a bounded vocabulary.  ``lookup_join`` counts
   the dictionary first and broadcasts it only when its estimated size is under
-  a limit; otherwise it falls back to a shuffled join, where adaptive skew
-  handling splits the hot tokens ("?", "the").
+  a limit; otherwise it is written once and joined by a shuffle, where adaptive
+  skew handling splits the hot tokens ("?", "the").
 * Pooling never collects a document's tokens into a list: token vectors are
   summed with MLlib's ``Summarizer`` (a partial aggregate), after reducing
   repeated tokens of a document to one weighted row.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tactful.functions import text as tx
 from tactful.functions.keyed import keyed_hash
+from tactful.session import materialized
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,11 @@ def question_tokens(questions: DataFrame, key: list[str] = DOC_KEY) -> DataFrame
     return docs.withColumn("tokens", tx.tokens("question_text")).withColumn("n_tokens", F.size("tokens"))
 
 
+def document_key(key: list[str] = DOC_KEY) -> Column:
+    """A digest that stands for a document's columns, so that its tokens need not carry the text."""
+    return F.sha2(F.to_json(F.struct(*key)), 256)
+
+
 def full_vector(col: Column | str, dim: int, finite: bool = False) -> Column:
     """True when an array holds exactly ``dim`` non-null (and, if asked, finite) values."""
     c = F.col(col) if isinstance(col, str) else col
@@ -74,7 +80,8 @@ def lookup_join(left: DataFrame, dict_df: DataFrame, on: str = "token", how: str
     if estimate <= limit_bytes:
         return left.join(F.broadcast(dict_df), on, how)
     log.info("dictionary of %d rows (~%d bytes) is joined with a shuffle", rows, estimate)
-    return left.join(dict_df, on, how)
+    # Adaptive execution splits a hot key only if no aggregate stands between the shuffle and the join.
+    return left.join(materialized(dict_df), on, how)
 
 
 def token_vectors(questions: DataFrame, word_vectors: DataFrame, dim: int = 50) -> DataFrame:

@@ -65,7 +65,7 @@ SELECT target_raw, count(*) AS records, coalesce(target_raw IN ('0', '1'), false
 def upload_file_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Label files uploaded more than once with identical content."""
     f = tables.question_files(spark, root)
-    g = f.groupBy("body").agg(
+    g = f.groupBy(F.length("body"), F.sha2("body", 256)).agg(
         F.min(F.struct("uploaded_at", "file_id")).alias("first"),
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list("file_id")).alias("ids"),
@@ -89,18 +89,20 @@ FROM r WHERE copies >= 2 GROUP BY body
 """
 
 
-def merge_question_uploads(spark: SparkSession, root: str) -> DataFrame:
+def merge_question_uploads(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert valid uploaded labels into the training set (latest upload wins).
 
-    The merged training table is staged and published with a single rename;
-    invalid upload records go to a quarantine table with file_id and record_no.
+    The merged set becomes the current version of the training table at
+    ``target`` (by default a new one), which readers open with
+    ``sources.files.read_published``; invalid upload records go to a quarantine
+    table with file_id and record_no.
     """
     out = work_dir(spark, "merged-training")
     records = materialized(uploads.parse_label_files(tables.question_files(spark, root)))
     invalid = records.where(F.col("target").isNull() | F.col("question_text").isNull())
     invalid.select("file_id", "record_no", "qid", "question_text", "target_raw").write.parquet(f"{out}/quarantine")
     merged = uploads.merge_uploads(tables.questions(spark, root), records)
-    return files.publish(spark, merged, f"{out}/training")
+    return files.publish(spark, merged, target or f"{out}/training")
 
 
 MERGE_QUESTION_UPLOADS_SQL = f"""WITH {DUCKDB_RECORDS}

@@ -3,7 +3,9 @@ token statistics and checks of the vector tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tactful.operators import vectors
@@ -69,11 +71,16 @@ FROM occ LEFT JOIN u ON occ.token = u.token
 """
 
 
+def _pooled(spark: SparkSession, root: str, pool: Callable[..., DataFrame]) -> DataFrame:
+    """Distinct questions with their pooled vectors; tokens carry a digest in place of the text."""
+    docs = vectors.question_tokens(tables.questions(spark, root)).withColumn("doc_key", vectors.document_key())
+    d = vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM)
+    return docs.select(*vectors.DOC_KEY, "doc_key").join(pool(docs, d, ["doc_key"], WORD_DIM), "doc_key").drop("doc_key")
+
+
 def pool_word_vectors_mean(spark: SparkSession, root: str) -> DataFrame:
     """One mean word vector per distinct question (unknown tokens count as zeros)."""
-    docs = vectors.question_tokens(tables.questions(spark, root))
-    d = vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM)
-    return vectors.pool_mean(docs, d, vectors.DOC_KEY, WORD_DIM)
+    return _pooled(spark, root, vectors.pool_mean)
 
 
 POOL_WORD_VECTORS_MEAN_SQL = f"""WITH {DUCKDB_DOCS}, {DUCKDB_KNOWN}, {DUCKDB_DICT}, {DUCKDB_SUMS}
@@ -89,9 +96,7 @@ LEFT JOIN oo o ON t.qid = o.qid AND t.question_text IS NOT DISTINCT FROM o.quest
 
 def pool_word_vectors_legacy(spark: SparkSession, root: str) -> DataFrame:
     """The legacy pooled vector (sums, last component decayed), kept for comparison with older models."""
-    docs = vectors.question_tokens(tables.questions(spark, root))
-    d = vectors.dictionary(tables.word_vectors(spark, root), WORD_DIM)
-    return vectors.pool_legacy(docs, d, vectors.DOC_KEY, WORD_DIM)
+    return _pooled(spark, root, vectors.pool_legacy)
 
 
 POOL_WORD_VECTORS_LEGACY_SQL = f"""WITH {DUCKDB_DOCS}, {DUCKDB_KNOWN}, {DUCKDB_DICT}, {DUCKDB_SUMS}
@@ -142,15 +147,24 @@ def _labelled_docs(spark: SparkSession, root: str) -> DataFrame:
     return vectors.question_tokens(q, ["qid", "question_text", "target"])
 
 
+def _count_tokens(docs: DataFrame, *more: Column) -> DataFrame:
+    """Per token: ``occurrences`` and ``docs`` holding it.
+
+    Every document gives its tokens twice, as they come (``once`` = 0) and
+    without repeats (``once`` = 1), so one aggregate by token counts both and no
+    row carries the document's text.
+    """
+    twice = docs.select("*", F.posexplode(F.array("tokens", F.array_distinct("tokens"))).alias("once", "part"))
+    return twice.select("*", F.explode("part").alias("token")).groupBy("token").agg(
+        F.count_if(F.col("once") == 0).alias("occurrences"), F.count_if(F.col("once") == 1).alias("docs"), *more
+    )
+
+
 def _frequencies(docs: DataFrame) -> DataFrame:
-    per_doc = docs.select("qid", "question_text", "target", F.explode("tokens").alias("token")).groupBy(
-        "qid", "question_text", "target", "token"
-    ).agg(F.count(F.lit(1)).alias("occ"))
-    return per_doc.groupBy("token").agg(
-        F.sum("occ").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("docs"),
-        F.count_if(F.col("target") == 1).alias("pos_docs"),
-        F.count_if(F.col("target") == 0).alias("neg_docs"),
+    return _count_tokens(
+        docs,
+        F.count_if((F.col("once") == 1) & (F.col("target") == 1)).alias("pos_docs"),
+        F.count_if((F.col("once") == 1) & (F.col("target") == 0)).alias("neg_docs"),
     )
 
 
@@ -218,12 +232,8 @@ SELECT target, rank::INTEGER AS rank, token, pos_docs, neg_docs, log_odds FROM r
 def oov_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of the questions that no usable dictionary row covers, with their counts."""
     docs = vectors.question_tokens(tables.questions(spark, root))
-    per_doc = docs.select("qid", "question_text", F.explode("tokens").alias("token")).groupBy(
-        "qid", "question_text", "token"
-    ).agg(F.count(F.lit(1)).alias("occ"))
     known = vectors.known_tokens(tables.word_vectors(spark, root), WORD_DIM)
-    unknown = vectors.lookup_join(per_doc, known, "token", "left_anti", dim=1)
-    return unknown.groupBy("token").agg(F.sum("occ").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("docs"))
+    return vectors.lookup_join(_count_tokens(docs), known, "token", "left_anti", dim=1)
 
 
 OOV_TOKENS_SQL = f"""WITH {DUCKDB_DOCS}, {DUCKDB_KNOWN}
@@ -235,12 +245,12 @@ FROM occ WHERE token NOT IN (SELECT token FROM known) GROUP BY token
 def vocabulary_coverage(spark: SparkSession, root: str) -> DataFrame:
     """One row: how much of the question text the dictionary covers."""
     docs = vectors.question_tokens(tables.questions(spark, root))
-    occ = docs.select("qid", "question_text", F.explode_outer("tokens").alias("token"))
+    occ = docs.select(vectors.document_key().alias("doc_key"), F.explode_outer("tokens").alias("token"))
     known = vectors.known_tokens(tables.word_vectors(spark, root), WORD_DIM).withColumn("known", F.lit(True))
     flagged = vectors.lookup_join(occ, known, "token", "left", dim=1).withColumn(
         "known", F.coalesce("known", F.lit(False))
     )
-    per_doc = flagged.groupBy("qid", "question_text").agg(
+    per_doc = flagged.groupBy("doc_key").agg(
         F.count("token").alias("n"), F.count_if(F.col("token").isNotNull() & F.col("known")).alias("k")
     )
     # Two aggregation branches: per document, and per distinct token.  The token

@@ -31,12 +31,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting points at storage every executor can reach and is
-    used as it is.  Only when it is unset (a local run or a test) a fresh local
-    folder is created and registered.
+    used as it is.  When it is unset, a local run gets a fresh local folder; on a
+    cluster, where executors could not see that folder, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if sc.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="tactful-checkpoints-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -22,30 +24,36 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst`` in one file-system rename; fails if it cannot."""
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
+def _current_version(spark: SparkSession, table: str) -> str | None:
+    fs, marks = _fs_and_path(spark, f"{table}/_published")
+    if not fs.exists(marks):
+        return None
+    return max((status.getPath().getName() for status in fs.listStatus(marks)), default=None)
 
 
-def publish(spark: SparkSession, df, final: str):
-    """Write ``df`` to a staging folder next to ``final`` and move it into place in
-    one rename, so readers see either the old table or the whole new one.
+def publish(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the new current version of ``table`` and return it, read back.
 
-    An existing ``final`` is first moved aside to ``<final>.previous-<id>``; it is
-    kept, not deleted.  Returns the published table, read back.
+    Every version has a folder of its own.  It becomes current by one empty
+    marker file, created once all its rows are written, so a failure at any step
+    leaves the version before it current and complete.  Older versions are kept
+    for readers that still use them.
     """
-    import uuid
-
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{final.rstrip('/')}._staging-{tag}"
-    df.write.parquet(staging)
-    if exists(spark, final):
-        rename(spark, final, f"{final.rstrip('/')}.previous-{tag}")
-    rename(spark, staging, final)
-    return spark.read.parquet(final)
+    table = table.rstrip("/")
+    before = _current_version(spark, table)
+    number = int(before.split("-")[1]) + 1 if before else 1
+    version = f"version-{number:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{table}/{version}")
+    fs, mark = _fs_and_path(spark, f"{table}/_published/{version}")
+    if not fs.createNewFile(mark):
+        raise OSError(f"could not publish {table}/{version}")
+    return spark.read.parquet(f"{table}/{version}")
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a table written by :func:`publish`."""
+    table = table.rstrip("/")
+    version = _current_version(spark, table)
+    if version is None:
+        raise FileNotFoundError(f"nothing has been published at {table}")
+    return spark.read.parquet(f"{table}/{version}")

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tactful.operators import sampling, vectors
 from tactful.plans import submission_log
 from tactful.sources.tables import QUESTIONS, SUBMISSIONS
 
@@ -82,6 +83,48 @@ def test_per_client_daily_and_repeated_texts(spark, skewed_root):
     assert rep == {t: (int(n), int(c)) for t, (n, c) in counts[counts.n >= 10].iterrows()}
 
 
+@pytest.fixture
+def early_splits(spark):
+    """Settings under which a few thousand rows already count as a hot key and nothing is broadcast unasked."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_requests_of_a_hot_text_are_split(spark, skewed_root, early_splits):
+    assert "skew=true" in final_plan(submission_log.known_question_resubmissions(spark, skewed_root[0]))
+
+
+def test_hot_token_is_split_in_the_dictionary_join(spark, early_splits):
+    token = F.when(F.col("id") % 3 > 0, "the").otherwise(F.concat(F.lit("w"), "id"))
+    occurrences = spark.range(0, 9000, 1, 8).select("id", token.alias("token"))
+    words = spark.createDataFrame([("the", [1.0, 2.0]), ("the", [3.0, 4.0]), ("w0", [5.0, 6.0])], "token string, vector array<double>")
+    joined = vectors.lookup_join(occurrences, vectors.dictionary(words, 2), dim=2, limit_bytes=0)
+    assert "skew=true" in final_plan(joined)
+    assert joined.where("vector = array(2D, 3D)").count() == 6000
+
+
+def test_class_fractions_are_broadcast(spark, early_splits):
+    rows = spark.range(100).select(F.col("id").cast("string").alias("qid"), (F.col("id") % 2).cast("int").alias("target"))
+    sample = sampling.stratified_keyed_sample(rows, sampling.strata_fractions(rows))
+    assert "BroadcastHashJoin" in final_plan(sample)
+
+
 def test_known_resubmissions_with_a_hot_text(spark, skewed_root):
     root, log = skewed_root
     req = requests(log)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tactful.sources import store
@@ -88,5 +89,7 @@ def test_publish_replaces_a_table_in_one_step(spark, tmp_path):
     second = spark.createDataFrame([(2,), (3,)], "x int")
     assert [r.x for r in files.publish(spark, first, final).collect()] == [1]
     assert sorted(r.x for r in files.publish(spark, second, final).collect()) == [2, 3]
-    kept = [p.name for p in tmp_path.iterdir() if p.name.startswith("training.previous-")]
-    assert len(kept) == 1
+    broken = second.select(F.raise_error(F.lit("lost rows")).cast("int").alias("x"))
+    with pytest.raises(Exception, match="lost rows"):
+        files.publish(spark, broken, final)
+    assert sorted(r.x for r in files.read_published(spark, final).collect()) == [2, 3]
