@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, until nothing but stars is left; the turns grow with the logarithm of the longest path.
     """
     a, b = links.columns
-    edges = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high != low").distinct()
+    edges = materialized(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where("high != low").distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
