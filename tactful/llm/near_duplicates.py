@@ -2,8 +2,9 @@
 
 Every shingle is hashed once; the smallest hash in each of 320 bins is the signature, and empty bins borrow from
 others in a random order of its own (optimal densification).  Five bins make a band.  Documents that agree in a band
-share a bucket, and each bucket yields a star: one centre linked to every member, never all pairs.  Each link is
-confirmed on the full shingle sets.
+share a bucket, and each bucket yields a star: one centre linked to every member.  Each link is confirmed on the full
+shingle sets.  Buckets that this leaves in several components get a second star, around the member that shares most
+buckets, and what is still apart after that is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ BANDS = 64
 BINS = BANDS * BAND_BINS
 #: A bucket's centre comes from one of so many orders of all documents, so buckets of the same documents mostly agree on it.
 ORDERS = 4
+#: About so many shingles of a bucket form a block; a task compares two blocks.
+BLOCK_SHINGLES = 200_000
 
 _ORDER_FLIPS = [0, 0x2A6D5B3C71E94F15, 0x5592A4C38E16B0EA, 0x7FFFFFFFFFFFFFFF]
 _EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
@@ -86,19 +89,96 @@ def _confirmed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], names=["centre", "member"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_links(sketches: DataFrame) -> DataFrame:
-    """``centre, member`` of each bucket's star; ``sketches`` has ``id, n_shingles, bands`` of different sets.
+def _compared(members: pa.Table) -> pa.Table:
+    """Links that join the components of ``members``, after comparing every two members of different ones."""
+    ids, group = members["id"].to_numpy(), members["component"].to_numpy().copy()
+    sets = members["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+    names, counts = np.unique(group, return_counts=True)
+    links = []
+    # of two members in different components, one at least is outside the largest
+    for i in np.flatnonzero(group != names[counts.argmax()]):
+        apart = group != group[i]
+        if not apart.any():
+            break
+        own = np.zeros(codes.max() + 1, bool)
+        own[codes[starts[i]:starts[i] + sizes[i]]] = True
+        shared = np.add.reduceat(own[codes], starts, dtype=np.int64)
+        near = np.flatnonzero(apart & (100 * shared >= SIMILARITY_PERCENT * (sizes + sizes[i] - shared)))
+        joined, first = np.unique(group[near], return_index=True)
+        links += [(ids[i], ids[j]) for j in near[first]]
+        group[np.isin(group, joined)] = group[i]
+    return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["centre", "member"])
+
+
+def _stars(members: DataFrame, centres: DataFrame, sets: DataFrame) -> DataFrame:
+    """``centre, member, close`` of the stars; sets whose sizes differ too much to be similar are not close."""
+    links = members.join(centres, "bucket").where("id != centre").select("centre", F.col("id").alias("member")).distinct()
+    size = lambda end: sets.select(F.col("id").alias(end), F.col("n_shingles").alias(f"{end}_size"))
+    least, most = (f("centre_size", "member_size") for f in (F.least, F.greatest))
+    return links.join(size("centre"), "centre").join(size("member"), "member").select(
+        "centre", "member", (100 * least >= SIMILARITY_PERCENT * most).alias("close"))
+
+
+def _confirm(candidates: DataFrame, full: DataFrame) -> DataFrame:
+    """The close candidates that are similar enough by their shingles in ``full``."""
+    pairs = candidates.where("close").join(full.select(F.col("id").alias("centre"), F.col("shingles").alias("a")), "centre").join(
+        full.select(F.col("id").alias("member"), F.col("shingles").alias("b")), "member")
+    return pairs.select("centre", "member", "a", "b").mapInArrow(_confirmed, "centre long, member long")
+
+
+def _in_components(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    The centre is the smallest id after flipping some of its bits; which bits depends on the bucket's order.
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """``bucket, blocks`` of the buckets whose members are in several components; two members alone have been compared."""
+    return members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")).where("n > 2 and least != most").select("bucket", "blocks")
+
+
+def linked_components(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, component`` of all sets that links reach; ``sets`` has ``id, n_shingles, bands`` of different sets.
+
+    The first centre of a bucket is the smallest id after flipping some of its bits; which bits depends on the bucket's
+    order.
     """
-    members = sketches.select(F.explode("bands").alias("bucket"), "id")
+    members = sets.select(F.explode("bands").alias("bucket"), "id")
     flips = F.element_at(F.array(*map(F.lit, _ORDER_FLIPS)), F.pmod("bucket", F.lit(ORDERS)).cast("int") + 1)
     stars = materialized(members.groupBy("bucket").agg(F.min(F.col("id").bitwiseXOR(flips)).alias("least"), F.count("*").alias("n")).where("n > 1").select(
-        "bucket", F.col("least").bitwiseXOR(flips).alias("centre")))
-    links = members.join(stars, "bucket").where("id != centre").select("centre", F.col("id").alias("member")).distinct()
-    size = lambda end: sketches.select(F.col("id").alias(end), F.col("n_shingles").alias(f"{end}_size"))
-    least, most = (f("centre_size", "member_size") for f in (F.least, F.greatest))
-    return links.join(size("centre"), "centre").join(size("member"), "member").where(100 * least >= SIMILARITY_PERCENT * most).select("centre", "member")
+        "bucket", F.col("least").bitwiseXOR(flips).alias("centre"), "n"))
+    candidates = materialized(_stars(members, stars.drop("n"), sets))
+    wanted = candidates.select(F.col("centre").alias("doc_id")).union(candidates.select("member")).distinct()
+    full = materialized(texts.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_sets, "id long, shingles array<long>").dropDuplicates(["id"]))
+    links = materialized(_confirm(candidates, full))
+    groups = connected_components(links)
+
+    # a bucket in several components has a member apart from its centre
+    end = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_component"))
+    apart = candidates.join(end("centre"), "centre", "left").join(end("member"), "member", "left").where(
+        F.coalesce("centre_component", "centre") != F.coalesce("member_component", "member")).select("centre").distinct()
+    buckets = stars.where("n > 2").join(apart, "centre", "left_semi").select("bucket")
+    touched = candidates.join(apart, "centre", "left_semi").select(F.col("member").alias("id")).union(apart).distinct()
+    rest = materialized(sets.join(touched, "id", "left_semi").select(F.explode("bands").alias("bucket"), "id", "n_shingles").join(buckets, "bucket"))
+    if rest.isEmpty():
+        return groups
+    popular = rest.groupBy("id").agg(F.count("*").alias("n_buckets"))
+    centres = rest.join(popular, "id").groupBy("bucket").agg(F.max_by("id", F.struct("n_buckets", "id")).alias("centre"))
+    links = materialized(links.union(_confirm(_stars(rest, centres, sets), full)))
+    groups = connected_components(links)
+
+    rest = _in_components(rest, groups)
+    rest = materialized(rest.join(_unsettled(rest), "bucket"))
+    if rest.isEmpty():
+        return groups
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    cells = rest.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "bucket", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "id", "component")
+    more = cells.join(full, "id").groupBy("bucket", "row", "column").applyInArrow(_compared, "centre long, member long")
+    return connected_components(links.union(more))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -113,13 +193,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     same = ["n_shingles", "sum_a", "sum_b"]
     held = sketches.where("n_shingles > 0 and doc_id is not null")
     sets = materialized(held.groupBy(*same).agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")))
-    candidates = materialized(candidate_links(sets))
-    wanted = candidates.select(F.col("centre").alias("doc_id")).union(candidates.select("member")).distinct()
-    full = materialized(texts.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_sets, "id long, shingles array<long>").dropDuplicates(["id"]))
-    pairs = candidates.join(full.select(F.col("id").alias("centre"), F.col("shingles").alias("a")), "centre").join(
-        full.select(F.col("id").alias("member"), F.col("shingles").alias("b")), "member")
-    links = pairs.select("centre", "member", "a", "b").mapInArrow(_confirmed, "centre long, member long")
-    groups = connected_components(links)
+    groups = linked_components(sets, texts)
     named = materialized(sets.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component")))
     out = sketches.drop("bands").join(named, same, "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))

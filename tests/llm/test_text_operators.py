@@ -86,6 +86,32 @@ def test_near_duplicates_match_all_pairs(spark):
     assert Counter(r["doc_id"] for r in stay.collect()) == Counter([*set(want.values()), None])
 
 
+def test_edited_copies_meet_in_their_original(spark):
+    """Two copies are too different to be linked, and the original's id is in the middle."""
+    original = prose(1, 200).split(" ")
+    copies = []
+    for k in range(400):
+        words = list(original)
+        for at in np.random.default_rng(k).choice(40, 5, replace=False) * 5:
+            words[at] = f"edit{k}"
+        copies.append(" ".join(words))
+    texts = [*copies[:200], " ".join(original), *copies[200:]]
+    found = near_duplicates.near_duplicates(documents(spark, texts)).where("doc_id is not null")
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
+def test_pairs_that_every_centre_rejects_are_found(spark, monkeypatch):
+    """Pairs of near copies that share a long passage with many other texts, in one block and in several."""
+    passage = prose(9, 120)
+    texts = [passage + " " + prose(100 + s // 2, 60) + f" end{s}" for s in range(120)]
+    want = components(dict(enumerate(texts)))
+    assert len(set(want.values())) == 60
+    for size in (near_duplicates.BLOCK_SHINGLES, 1000):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", size)
+        found = near_duplicates.near_duplicates(documents(spark, texts)).where("doc_id is not null")
+        assert {r["doc_id"]: r["component_id"] for r in found.collect()} == want
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicates.near_duplicates(empty).collect() == []
 
