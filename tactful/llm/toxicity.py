@@ -21,15 +21,35 @@ from tactful.llm import batches
 
 WORD = re.compile(r"[^\W\d_]+")
 QUOTES = re.compile(r"[\"“”„«»]")
+#: What may close a quotation that each mark opens.
+CLOSERS = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«"}
+#: A mark that ends a word or sentence and starts no word, as in 5", opens nothing.
+ENDING = re.compile(r"(?<=[\w.!?…]).(?!\w)")
 #: Shorter terms, and those that fewer toxic texts hold, must match exactly.
 FUZZY_LENGTH = 5
 FUZZY_SHARE = 0.05
 STEM_LENGTHS = (4, 5, 6, 7)
-#: Characters on either side of a match that form its context.
-CONTEXT = 40
 WINDOW_WORDS_APART = 200
 
 
+def quotations(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where quotations start, and how far those that started by then reach; marks without a partner quote nothing."""
+    waiting: dict[str, tuple[int, str]] = {}
+    pairs = []
+    for found in QUOTES.finditer(text):
+        mark, at = found[0], found.start()
+        if mark in waiting:
+            start = waiting[mark]
+            pairs.append((start[0], at))
+            waiting = {closer: x for closer, x in waiting.items() if x != start}
+        elif not ENDING.match(text, at):
+            for closer in CLOSERS[mark]:
+                if closer not in waiting or waiting[closer][1] != mark:
+                    waiting[closer] = at, mark
+    starts, stops = np.array(sorted(pairs), int).reshape(-1, 2).T
+    return starts, np.maximum.accumulate(stops)
+
+
 @dataclass
 class Trie:
     """Terms of the lexicon; a stem ends in a node that accepts whatever follows.
@@ -115,10 +135,11 @@ class ToxicityModel:
     @staticmethod
     def _densest(text: str, hits: dict[str, tuple[float, int]]) -> np.ndarray:
         at, kind, weight = [], [], []
+        starts, reach = quotations(text)
         for n, m in enumerate(WORD.finditer(text)):
             if hit := hits.get(m[0]):
-                before = QUOTES.findall(text, max(0, m.start() - CONTEXT), m.start())
-                quoted = len(before) % 2 == 1 and QUOTES.search(text, m.end(), m.end() + CONTEXT) is not None
+                begun = np.searchsorted(starts, m.start())
+                quoted = begun > 0 and reach[begun - 1] > m.start()
                 at.append(n)
                 kind.append(2 if quoted else int(hit[1] > 0))
                 weight.append(hit[0])

@@ -237,6 +237,16 @@ def test_trie_matches_within_one_edit():
         assert (trie.match(word) is not None) == want, word
 
 
+def test_long_quotations_are_told_from_abuse():
+    trie = toxicity.Trie()
+    trie.add("villain", 7.6, fuzzy=True)
+    model = toxicity.ToxicityModel(trie)
+    said = prose(1, 50) + " villain " + prose(2, 50)
+    quoted = [f'They wrote "{said}" in 1900.', f"“{said}”", f"„{said}“", f"« {said} »", f"»{said}«", f"”{said}”", f'A 5" nail. "{said}"', f'“One "two" {said}”']
+    plain = [said, f'"One" {said} "two"', f'"{said}', f'{said}"', f"“One” {said} “two”", f'A 5" nail, {said}, a 6" nail']
+    assert (model.scores(quoted) < 0.5).all() and (model.scores(plain) > 0.5).all()
+
+
 def test_toxic_texts_are_told_apart(spark, empty):
     rows = [(prose(s, 40), 0) for s in range(150)] + [(prose(s, 20) + f" you {('villain', 'rogue', 'knave')[s % 3]} " + prose(s + 900, 20), 1) for s in range(60)]
     model = toxicity.train(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
