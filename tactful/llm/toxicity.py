@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +27,10 @@ QUOTES = re.compile(r"[\"“”„«»]")
 CLOSERS = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "»": "«"}
 #: A mark that ends a word or sentence and starts no word, as in 5", opens nothing.
 ENDING = re.compile(r"(?<=[\w.!?…]).(?!\w)")
-#: Shorter terms, and those that fewer toxic texts hold, must match exactly.
+#: Shorter terms must match exactly.
 FUZZY_LENGTH = 5
-FUZZY_SHARE = 0.05
+#: Words whose matches a Python worker remembers.
+KNOWN_WORDS = 1_000_000
 STEM_LENGTHS = (4, 5, 6, 7)
 WINDOW_WORDS_APART = 200
 
@@ -50,6 +53,12 @@ def quotations(text: str) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.maximum.accumulate(stops)
 
 
+@lru_cache(maxsize=1)
+def _known_matches(lexicon: str) -> dict[str, tuple[float, int] | None]:
+    """What this worker has found for each word so far."""
+    return {}
+
+
 @dataclass
 class Trie:
     """Terms of the lexicon; a stem ends in a node that accepts whatever follows.
@@ -61,8 +70,9 @@ class Trie:
     next: list[dict[str, int]] = field(default_factory=lambda: [{}, {}])
     weight: list[float] = field(default_factory=lambda: [0.0, 0.0])
     stem: list[bool] = field(default_factory=lambda: [False, False])
-    heads: set[str] = field(default_factory=set)
-    tails: set[str] = field(default_factory=set)
+    heads: set[tuple[int, str]] = field(default_factory=set)
+    tails: set[tuple[int, str]] = field(default_factory=set)
+    version: str = ""
 
     def add(self, term: str, weight: float, stem: bool = False, fuzzy: bool = False) -> None:
         for node in (0, 1) if fuzzy else (0,):
@@ -75,8 +85,18 @@ class Trie:
                 node = self.next[node][letter]
             self.weight[node], self.stem[node] = weight, stem
         if fuzzy:
-            self.heads.add(term[:2])
-            self.tails.add(term[-2:])
+            self.heads.add((len(term), term[:len(term) // 2]))
+            self.tails.add((len(term), term[len(term) // 2:]))
+        self.version = uuid4().hex
+
+    def matches(self, words: set[str]) -> dict[str, tuple[float, int]]:
+        """The matches of those ``words`` that have one; each word is looked up once per worker."""
+        known = _known_matches(self.version)
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        for word in words - known.keys():
+            known[word] = self.match(word)
+        return {w: m for w in words if (m := known[w])}
 
     def match(self, word: str) -> tuple[float, int] | None:
         """(weight, edits) of the term or stem that ``word`` is, else of the best term one edit away."""
@@ -91,8 +111,8 @@ class Trie:
             found = self.weight[node]
         if found:
             return found, 0
-        # one edit leaves either the first or the last two letters of a term as they are
-        if word[:2] in self.heads or word[-2:] in self.tails:
+        # one edit leaves either the first or the second half of a term as it is
+        if any((n, word[:n // 2]) in self.heads or (n, word[n // 2 - n:]) in self.tails for n in range(max(len(word) - 1, 1), len(word) + 2)):
             near = max((self.weight[n] for n in self._one_edit_away(word)), default=0.0)
             return (near, 1) if near else None
         return None
@@ -123,7 +143,7 @@ class ToxicityModel:
         """One row per text: 1, then the densest window's weight of exact, misspelled and quoted matches."""
         texts = [t.lower() for t in texts]
         words = [WORD.findall(t) for t in texts]
-        hits = {w: m for w in set().union(*words) if (m := self.trie.match(w))}
+        hits = self.trie.matches(set().union(*words))
         out = np.zeros((len(texts), 4))
         out[:, 0] = 1
         if hits:
@@ -153,7 +173,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.evidence(texts) @ self.weights))
 
 
-def learn_lexicon(labelled: DataFrame, min_share: float = 0.01, min_documents: int = 3, min_odds: float = 30.0) -> Trie:
+def learn_lexicon(labelled: DataFrame, min_share: float = 0.004, min_documents: int = 3, min_odds: float = 30.0) -> Trie:
     """Words and stems that mark toxic texts: held by ``min_share`` of them and ``min_odds`` times as common there.
 
     Equal texts count once.  The lexicon's size is bounded: a text of n words supports n terms at most, and each
@@ -174,7 +194,7 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.01, min_documents: i
         (F.col("bad") >= max(min_documents, min_share * sizes[1])) & (F.col("odds") >= min_odds)).collect()}
     for term, (bad, weight) in sorted(found.items()):
         if term[-1] != "*":
-            trie.add(term, weight, fuzzy=len(term) >= FUZZY_LENGTH and bad >= FUZZY_SHARE * sizes[1])
+            trie.add(term, weight, fuzzy=len(term) >= FUZZY_LENGTH)
         elif found.get(term[:-1], (0, 0))[0] < bad and not any(
                 t[-1] == "*" and len(t) > len(term) and t.startswith(term[:-1]) and n >= 0.9 * bad for t, (n, _) in found.items()) and not any(
                 t[-1] != "*" and t.startswith(term[:-1]) and n >= 0.9 * bad for t, (n, _) in found.items()):

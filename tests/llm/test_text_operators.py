@@ -260,6 +260,15 @@ def test_toxic_texts_are_told_apart(spark, empty):
     assert max(r["toxicity"] for r in toxicity.score(documents(spark, texts), untaught).collect()) < 0.5
 
 
+def test_misspellings_of_rare_terms_are_found(spark):
+    """Each of 50 made-up insults is in 2 % of the toxic texts."""
+    insults = [f"{a}{b}" for a in ("grum", "sniv", "blath", "dolt", "churl") for b in ("wick", "nozz", "fump", "bath", "dreg", "hock", "jibb", "quat", "yorb", "zeld")]
+    rows = [(prose(s, 20), 0) for s in range(1000)] + [(prose(s + 1000, 20) + " " + insults[s % 50], 1) for s in range(200)]
+    trie = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    for word in insults:
+        assert trie.match(word)[1] == 0 and trie.match("x" + word[1:])[1] == 1, word
+
+
 def test_repeated_passages_are_cut_once(spark, odd, empty):
     passage = prose(1, 70)
     texts = [prose(10, 60) + "\n" + passage + " " + prose(11, 60), "short " + passage + "\n" + prose(12, 90), prose(13, 80), prose(14, 30) + " " + passage,
