@@ -190,8 +190,8 @@ def train(labelled: DataFrame, max_documents: int = 1500, max_lines: int = 32) -
     """Fit the labeller on at most about ``max_documents`` documents with column ``quality``.
 
     Lines have no labels of their own: those of a good document count as content unless they repeat an
-    earlier line, those of a bad document as boilerplate.  Documents are drawn by a hash of their text, and of
-    a longer document the first ``max_lines`` lines are learned from; labelling reads every line.
+    earlier line, those of a bad document as boilerplate.  Documents are drawn by a hash of their text, and
+    longer ones are cut into sequences of ``max_lines`` lines, all of which are learned from.
     """
     n = labelled.where(F.col("quality").isin(0, 1)).count()
     share = min(1.0, max_documents / max(n, 1))
@@ -199,8 +199,9 @@ def train(labelled: DataFrame, max_documents: int = 1500, max_lines: int = 32) -
     documents = []
     repeated = FEATURES.index("repeated line")
     for label, flat in line_samples(drawn).toLocalIterator():
-        lines = np.array(flat).reshape(-1, len(FEATURES))[:max_lines]
-        documents.append((lines, np.where(lines[:, repeated] > 0, 0, label).astype(int)))
+        lines = np.array(flat).reshape(-1, len(FEATURES))
+        labels = np.where(lines[:, repeated] > 0, 0, label).astype(int)
+        documents += [(lines[i:i + max_lines], labels[i:i + max_lines]) for i in range(0, len(lines), max_lines)]
     return fit(documents)
 
 

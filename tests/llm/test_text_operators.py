@@ -201,6 +201,15 @@ def test_quality_model_keeps_prose_and_drops_symbol_lines(spark):
     assert kept[0] and not kept[1]
 
 
+def test_quality_model_learns_from_the_ends_of_long_pages(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(line_quality, "fit", seen.extend)
+    page = "\n".join(prose(s, 8) for s in range(70)) + "\n" + prose(0, 8)
+    line_quality.train(spark.createDataFrame([(page, 1)], "text string, quality int"))
+    assert [len(lines) for lines, _ in seen] == [32, 32, 7]
+    assert [int(y) for _, labels in seen for y in labels] == [1] * 70 + [0]
+
+
 def test_languages_of_held_out_texts(spark, empty):
     marks = {"aa": "tho", "bb": "ñi", "cc": "schu"}
     rows = [(prose(s, 30, lead), lang) for k, (lang, lead) in enumerate(marks.items()) for s in range(k * 100, k * 100 + 40)] + [(prose(1, 9), None), (None, "aa")]
