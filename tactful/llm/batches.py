@@ -20,6 +20,8 @@ SHINGLE_WORDS = 5
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Everything in ASCII but letters and digits.
+IS_BREAK = np.array([c < 0x80 and not chr(c).isalnum() for c in range(256)])
 
 _random = np.random.default_rng(20240229)
 _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -53,13 +55,14 @@ class Words:
     first: np.ndarray  # each text's first word; one more than there are texts
 
 
-def words(texts: pa.Array, lead: str = "") -> Words:
-    """``lead``: white space put before each text, for windows that reach back over its start."""
+def words(texts: pa.Array, lead: str = "", apart: np.ndarray = IS_SPACE) -> Words:
+    """``lead``: white space put before each text, for windows that reach back over its start.
+    ``apart``: which bytes stand between words."""
     joined = pc.binary_join_element_wise(*(pa.scalar(x, pa.large_string()) if isinstance(x, str) else x for x in (lead, texts, "\n", "")))
     offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset:joined.offset + len(joined) + 1]
     data = np.frombuffer(joined.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     text_starts = offsets - offsets[0] + len(lead)
-    space = IS_SPACE[data]
+    space = apart[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = edges[0::2], edges[1::2]
     first = np.searchsorted(starts, text_starts)
@@ -107,3 +110,12 @@ def shingles(found: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inside = left[begin] > k
         total += np.where(inside, hashes[np.minimum(begin + k, n - 1)], np.uint64(0)) * code
     return begin, mix(total)
+
+
+def runs(found: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of every ``size`` words in a row within a text, five at most."""
+    begin = np.flatnonzero(found.first[found.row + 1] - np.arange(len(hashes)) >= size)
+    total = np.full(len(begin), size, np.uint64)
+    for k in range(size):
+        total += hashes[begin + k] * _PLACE_CODES[k]
+    return begin, mix(total)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tactful.llm import language, line_quality, mixing, near_duplicates, nearest, packing, passages, token_counts, toxicity, web_archive
+from tactful.llm import contamination, language, line_quality, mixing, near_duplicates, nearest, packing, passages, token_counts, toxicity, web_archive
 from tactful.session import work_dir
 
 #: The mix that training asks for: curated sources beside the crawl, English up to three times each other language.
@@ -100,3 +100,10 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Choose documents, and how often each comes, to meet the target weights of the sources."""
     return weighted_mix(table(spark, root, "documents")).select(
         "doc_id", domain().alias("domain"), "lang", "source", "epoch", mixing.token_count(F.col("text")).alias("n_tokens"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Find every document that holds ten words in a row of a benchmark item."""
+    found = contamination.assess(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
