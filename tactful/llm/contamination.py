@@ -16,12 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tactful.llm import batches
+from tactful.llm.bit_table import BitTable
 from tactful.session import materialized
 
 WINDOW_WORDS = 10
-#: Tasks look shingles up in a bit table of 8 MB, however large the benchmark is; the join removes what it lets through.
-TABLE_BITS = 26
-_PAGE_BITS = 15
 
 
 def _read(texts: pa.Array) -> tuple[batches.Words, np.ndarray]:
@@ -56,30 +54,15 @@ def item_windows(items: DataFrame, window_words: int) -> DataFrame:
     return items.select(F.col("item_id").cast("string").alias("item_id"), "text").mapInArrow(rows, "item_id string, words array<string>, size int, shingles array<long>")
 
 
-def bit_table(shingles: DataFrame) -> np.ndarray:
-    """Which values the low bits of ``shingle`` take, one bit each."""
-    place = F.col("shingle").bitwiseAND((1 << TABLE_BITS) - 1)
-    pages = shingles.groupBy(F.shiftright(place, _PAGE_BITS).alias("page")).agg(F.bitmap_construct_agg(place.bitwiseAND((1 << _PAGE_BITS) - 1)).alias("bits")).collect()
-    table = np.zeros((1 << TABLE_BITS - _PAGE_BITS, 1 << _PAGE_BITS - 3), np.uint8)
-    for page in pages:
-        table[page["page"]] = np.frombuffer(page["bits"], np.uint8)
-    return table.reshape(-1)
-
-
-def _listed(table: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    place = shingles & np.uint64((1 << TABLE_BITS) - 1)
-    return np.flatnonzero(table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-
-
 def count_shingles(documents: DataFrame, shingles: DataFrame, sizes: list[int]) -> DataFrame:
     """``shingle, n``: how often the documents hold each of ``shingles``; those that they lack are left out."""
-    table = documents.sparkSession.sparkContext.broadcast(bit_table(shingles))
+    table = documents.sparkSession.sparkContext.broadcast(BitTable(shingles))
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             for _, texts in batches.slices(part.column(0)):
                 found, hashes = _read(texts)
-                marks = np.concatenate([m[_listed(table.value, m)] for _, m in (batches.runs(found, hashes, s) for s in sizes)])
+                marks = np.concatenate([m[table.value.holds(m)] for _, m in (batches.runs(found, hashes, s) for s in sizes)])
                 values, counts = np.unique(marks, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
 
@@ -89,7 +72,7 @@ def count_shingles(documents: DataFrame, shingles: DataFrame, sizes: list[int])
 
 def find_shingles(documents: DataFrame, shingles: DataFrame, sizes: list[int], window_words: int) -> DataFrame:
     """``doc_id, n_words, places`` of every document: where it holds one of ``shingles``, with the words around it."""
-    table = documents.sparkSession.sparkContext.broadcast(bit_table(shingles))
+    table = documents.sparkSession.sparkContext.broadcast(BitTable(shingles))
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -98,7 +81,7 @@ def find_shingles(documents: DataFrame, shingles: DataFrame, sizes: list[int], w
                 places: list[list[dict]] = [[] for _ in range(len(texts))]
                 for size in sizes:
                     begin, marks = batches.runs(found, hashes, size)
-                    for k in _listed(table.value, marks):
+                    for k in np.flatnonzero(table.value.holds(marks)):
                         row = found.row[begin[k]]
                         start, stop = found.first[row], found.first[row + 1]
                         left, right = max(start, begin[k] + size - window_words), min(stop, begin[k] + window_words)

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tactful.llm import contamination, language, line_quality, mixing, near_duplicates, nearest, packing, passages, token_counts, toxicity, web_archive
+from tactful.llm import (
+    collocations,
+    contamination,
+    language,
+    line_quality,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    passages,
+    search,
+    token_counts,
+    toxicity,
+    web_archive,
+)
 from tactful.session import work_dir
 
 #: The mix that training asks for: curated sources beside the crawl, English up to three times each other language.
@@ -107,3 +121,13 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     found = contamination.assess(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rank the documents for every benchmark item."""
+    return search.rank(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """List the phrases of each language whose words belong together."""
+    return collocations.collocations(table(spark, root, "documents"))
