@@ -32,7 +32,9 @@ UNKNOWN = "und"
 WORD_BITS = 21
 #: Phrases in one hash table, and in all tables of a task.
 BURST = 50_000
-CAPACITY = 1_000_000
+CAPACITY = 300_000
+#: Words that a task numbers before it starts anew.
+NUMBERED_WORDS = 400_000
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -146,7 +148,7 @@ def count_phrases(documents: DataFrame, size: int, parts: BitTable | None) -> Da
                 found, hashes, langs = _pieces(texts, part.column(1).slice(first, len(texts)))
                 if not len(hashes):
                     continue
-                if len(vocabulary.numbers) + len(hashes) >= 1 << WORD_BITS:
+                if len(vocabulary.numbers) > NUMBERED_WORDS or len(vocabulary.numbers) + len(hashes) >= 1 << WORD_BITS:
                     yield from runs(0)
                     trie, vocabulary = PhraseTrie(), Vocabulary()
                 numbers = vocabulary.number(found, hashes, langs)
@@ -164,7 +166,8 @@ def count_phrases(documents: DataFrame, size: int, parts: BitTable | None) -> Da
                     yield from runs(CAPACITY // 2)
         yield from runs(0)
 
-    return documents.mapInArrow(rows, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # tasks have summed up what they can, so the runs go straight to where they are merged
+    return documents.mapInArrow(rows, "lang string, phrase string, n long").repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _marks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
