@@ -2,8 +2,8 @@
 
 A task numbers its words and counts phrases in hash tables that hang under a shallow trie of word numbers.  A table
 that grows too large bursts into one for each half of its words, and when memory runs short whole subtrees leave as
-sorted runs, which Spark merges.  Runs are dealt out by the whole phrase, not by its first word, which may be a very
-common one.
+sorted runs, which Spark merges.  Runs are dealt out by a hash of the whole phrase, not by its first word, which may be
+a very common one.
 
 Words are counted first, then phrases of two words and so on.  A phrase is at most as frequent as its parts, so only
 phrases whose parts are frequent are counted; tasks look these up in a filter of fixed size.
@@ -76,17 +76,19 @@ class PhraseTrie:
     def __len__(self) -> int:
         return sum(map(len, self.tables))
 
-    def spill(self, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Hand out the largest subtrees as sorted (keys, counts) until ``most`` phrases are left."""
-        left = len(self)
-        for table in sorted(self.tables, key=len, reverse=True):
-            if left <= most or not table:
-                return
-            keys = np.fromiter(table, np.int64, len(table))
-            order = np.argsort(keys)
-            yield keys[order], np.fromiter(table.values(), np.int64, len(table))[order]
-            left -= len(table)
-            table.clear()
+    def spill(self, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Take out the largest subtrees until ``most`` phrases are left; (keys, counts) in the order of keys."""
+        left, taken = len(self), []
+        for i in np.argsort([-len(t) for t in self.tables]):
+            if left > most:
+                taken.append(i)
+                left -= len(self.tables[i])
+        runs = [(np.fromiter(t, np.int64, len(t)), np.fromiter(t.values(), np.int64, len(t))) for t in (self.tables[i] for i in taken)]
+        for i in taken:
+            self.tables[i] = {}
+        keys, counts = (np.concatenate([np.zeros(0, np.int64), *(r[k] for r in runs)]) for k in (0, 1))
+        order = np.argsort(keys)
+        return keys[order], counts[order]
 
 
 class Vocabulary:
@@ -107,12 +109,27 @@ class Vocabulary:
         self.langs.append(langs.take(pa.array(new)).cast(pa.large_string()))
         return numbers[inverse]
 
-    def spelled(self, keys: np.ndarray, size: int) -> tuple[pa.Array, pa.Array]:
-        """(language, phrase) of each key."""
+    def runs(self, keys: np.ndarray, counts: np.ndarray, size: int, n_buckets: int) -> pa.RecordBatch:
+        """``lang, bucket, phrases, counts``: the phrases of each language and bucket, a line each."""
         words, langs = pa.chunked_array(self.words).combine_chunks(), pa.chunked_array(self.langs).combine_chunks()
         self.words, self.langs = [words], [langs]
-        numbers = [pa.array(keys >> (WORD_BITS * k) & ((1 << WORD_BITS) - 1)) for k in reversed(range(size))]
-        return langs.take(numbers[0]), pc.binary_join_element_wise(*(words.take(n) for n in numbers), pa.scalar(" ", pa.large_string()))
+        hashes = np.fromiter(self.numbers, np.uint64, len(self.numbers))
+        numbers = [keys >> (WORD_BITS * k) & ((1 << WORD_BITS) - 1) for k in reversed(range(size))]
+        bucket = np.zeros(len(keys), np.uint64)
+        for n in numbers:
+            bucket = batches.mix(bucket + hashes[n])
+        bucket = (bucket % np.uint64(n_buckets)).astype(np.int64)
+        lang = langs.take(pa.array(numbers[0])).dictionary_encode()
+        group = lang.indices.to_numpy() * n_buckets + bucket
+        order = np.argsort(group, kind="stable")
+        starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+        offsets = pa.array(np.append(starts, len(order)), pa.int32())
+        phrases = pc.binary_join_element_wise(*(words.take(pa.array(n[order])) for n in numbers), pa.scalar(" ", pa.large_string())).cast(pa.string())
+        first = pa.array(order[starts])
+        return pa.RecordBatch.from_arrays([
+            lang.dictionary.take(lang.indices.take(first)).cast(pa.string()), pa.array(bucket[order[starts]]),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, phrases), "\n"), pa.ListArray.from_arrays(offsets, pa.array(counts[order], pa.int32()))],
+            names=["lang", "bucket", "phrases", "counts"])
 
 
 def _pieces(texts: pa.Array, langs: pa.Array) -> tuple[batches.Words, np.ndarray, pa.Array]:
@@ -132,24 +149,19 @@ def _pieces(texts: pa.Array, langs: pa.Array) -> tuple[batches.Words, np.ndarray
 
 def count_phrases(documents: DataFrame, size: int, parts: BitTable | None) -> DataFrame:
     """``lang, phrase, n`` of all phrases of ``size`` words whose two longest parts are in ``parts``."""
-    parts = documents.sparkSession.sparkContext.broadcast(parts)
+    spark = documents.sparkSession
+    parts = spark.sparkContext.broadcast(parts)
+    n_buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def rows(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, vocabulary = PhraseTrie(), Vocabulary()
-
-        def runs(most: int) -> Iterator[pa.RecordBatch]:
-            for keys, counts in trie.spill(most):
-                for at in range(0, len(keys), BURST):
-                    lang, phrase = vocabulary.spelled(keys[at:at + BURST], size)
-                    yield pa.RecordBatch.from_arrays([lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(counts[at:at + BURST])], names=["lang", "phrase", "n"])
-
         for part in batches_:
             for first, texts in batches.slices(part.column(0)):
                 found, hashes, langs = _pieces(texts, part.column(1).slice(first, len(texts)))
                 if not len(hashes):
                     continue
                 if len(vocabulary.numbers) > NUMBERED_WORDS or len(vocabulary.numbers) + len(hashes) >= 1 << WORD_BITS:
-                    yield from runs(0)
+                    yield vocabulary.runs(*trie.spill(0), size, n_buckets)
                     trie, vocabulary = PhraseTrie(), Vocabulary()
                 numbers = vocabulary.number(found, hashes, langs)
                 begin, _ = batches.runs(found, hashes, size)
@@ -163,11 +175,13 @@ def count_phrases(documents: DataFrame, size: int, parts: BitTable | None) -> Da
                     keys = keys << WORD_BITS | numbers[begin + k]
                 trie.add(keys)
                 if len(trie) > CAPACITY:
-                    yield from runs(CAPACITY // 2)
-        yield from runs(0)
+                    yield vocabulary.runs(*trie.spill(CAPACITY // 2), size, n_buckets)
+        if len(trie):
+            yield vocabulary.runs(*trie.spill(0), size, n_buckets)
 
-    # tasks have summed up what they can, so the runs go straight to where they are merged
-    return documents.mapInArrow(rows, "lang string, phrase string, n long").repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    runs = documents.mapInArrow(rows, "lang string, bucket long, phrases string, counts array<int>").repartition("lang", "bucket")
+    counts = runs.select("lang", "bucket", F.inline(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))))
+    return counts.groupBy("lang", "bucket", "phrase").agg(F.sum("n").alias("n")).drop("bucket")
 
 
 def _marks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
