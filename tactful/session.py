@@ -59,3 +59,13 @@ def materialized(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table below the shared checkpoint folder.
+
+    Like ``materialized``, but the planner knows the table's true size, so it can send a small one to every task.
+    """
+    path = work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
