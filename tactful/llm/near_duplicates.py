@@ -4,7 +4,11 @@ Every shingle is hashed once; the smallest hash in each of 320 bins is the signa
 others in a random order of its own (optimal densification).  Five bins make a band.  Documents that agree in a band
 share a bucket, and each bucket yields a star: one centre linked to every member.  Each link is confirmed on the full
 shingle sets.  Buckets that this leaves in several components get a second star, around the member that shares most
-buckets, and what is still apart after that is compared pair by pair.
+buckets.
+
+Members that are still apart mostly share one long passage and little else.  Two of them can only be similar if they
+share one of the shingles that each puts first, and what their centre has too comes last.  So buckets are dealt
+anew by these shingles, and only members that meet again are compared.
 """
 
 from __future__ import annotations
@@ -13,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tactful.llm import batches
+from tactful.llm.bit_table import BitTable
 from tactful.llm.components import connected_components
-from tactful.session import materialized
+from tactful.session import materialized, stored
 
 SIMILARITY_PERCENT = 75
 BAND_BINS = 5
@@ -43,6 +48,13 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(part) for part in np.split(marks, np.searchsorted(begin, found.first[1:-1]))]
 
 
+def set_ids(sets: list[np.ndarray]) -> pa.Array:
+    """A 64-bit hash of each whole set."""
+    total = lambda s: batches.mix(np.array([s.sum(dtype=np.uint64), batches.mix(s ^ _BAND_CODES[0, 0]).sum(dtype=np.uint64), len(s)], np.uint64))
+    sums = np.array([total(s) for s in sets], np.uint64).reshape(-1, 3)
+    return pa.array(batches.mix((sums * _BAND_CODES[1, :3]).sum(axis=1, dtype=np.uint64)).view(np.int64))
+
+
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """The densified bins of each non-empty set, one row per set."""
     table = np.zeros((len(sets), BINS), np.uint64)
@@ -57,7 +69,7 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 def _sketch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
-        for first, texts in batches.slices(part.column(1)):
+        for first, texts in batches.slices(part.column(2)):
             sets = shingle_sets(texts)
             held = [i for i, s in enumerate(sets) if len(s)]
             bands = np.zeros((0, BANDS), np.uint64)
@@ -65,17 +77,25 @@ def _sketch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bins = signatures([sets[i] for i in held]).reshape(-1, BANDS, BAND_BINS)
                 bands = batches.mix((batches.mix(bins) * _BAND_CODES).sum(axis=2, dtype=np.uint64))
             rows = dict(zip(held, bands.view(np.int64), strict=True))
-            total = lambda f: pa.array([int(f(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([
-                part.column(0).slice(first, len(texts)), pa.array(map(len, sets), pa.int64()), total(lambda s: s), total(lambda s: batches.mix(s ^ _BAND_CODES[0, 0])),
-                pa.array([rows.get(i, []) for i in range(len(sets))], pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "sum_a", "sum_b", "bands"])
+                *(part.column(i).slice(first, len(texts)) for i in (0, 1)), pa.array(map(len, sets), pa.int64()), set_ids(sets),
+                pa.array([rows.get(i, []) for i in range(len(sets))], pa.list_(pa.int64()))], names=["doc_id", "text_key", "n_shingles", "id", "bands"])
 
 
-def _sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in parts:
-        for first, texts in batches.slices(part.column(1)):
-            sets = pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([part.column(0).slice(first, len(texts)), sets], names=["id", "shingles"])
+def full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id, shingles`` of the texts whose ``text_key`` is in ``wanted``; texts do not leave their task."""
+    table = texts.sparkSession.sparkContext.broadcast(BitTable(wanted))
+
+    def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            part = part.filter(pa.array(table.value.holds(part.column(0).to_numpy().view(np.uint64))))
+            for first, some in batches.slices(part.column(1)):
+                sets = shingle_sets(some)
+                yield pa.RecordBatch.from_arrays([part.column(0).slice(first, len(some)), set_ids(sets), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                                                 names=["text_key", "id", "shingles"])
+
+    found = texts.select("text_key", "text").mapInArrow(rows, "text_key long, id long, shingles array<long>")
+    return found.join(wanted, "text_key", "left_semi").drop("text_key")
 
 
 def _confirmed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,46 +133,73 @@ def _compared(members: pa.Table) -> pa.Table:
     return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["centre", "member"])
 
 
-def _stars(members: DataFrame, centres: DataFrame, sets: DataFrame) -> DataFrame:
-    """``centre, member, close`` of the stars; sets whose sizes differ too much to be similar are not close."""
-    links = members.join(centres, "bucket").where("id != centre").select("centre", F.col("id").alias("member")).distinct()
-    size = lambda end: sets.select(F.col("id").alias(end), F.col("n_shingles").alias(f"{end}_size"))
-    least, most = (f("centre_size", "member_size") for f in (F.least, F.greatest))
-    return links.join(size("centre"), "centre").join(size("member"), "member").select(
-        "centre", "member", (100 * least >= SIMILARITY_PERCENT * most).alias("close"))
+def leading_shingles(own: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, int]:
+    """(leading shingles, how many of them to be found by) of a set, when those that ``centre`` has too come last.
+
+    Of two similar sets, the smaller one shares 6/7 of its shingles at least and the larger one 3/4.  So if both are in
+    the same order, one of the first shingles of the smaller set is among the first ones of the larger set.
+    """
+    last = np.isin(own, centre, assume_unique=True)
+    n, share = len(own), SIMILARITY_PERCENT
+    ordered = np.concatenate([own[~last], own[last]])
+    return ordered[:n + (-share * n // 100) + 1], n + (-2 * share * n // (100 + share)) + 1
+
+
+def _dealt(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each member once for each of its leading shingles."""
+    for part in parts:
+        centres = batches.mix(part.column(0).to_numpy().view(np.uint64))
+        buckets, leads = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for centre, left, right in zip(centres, part.column(2), part.column(3), strict=True):
+            marks, own = leading_shingles(right.values.to_numpy(), left.values.to_numpy())
+            buckets.append(batches.mix(marks.view(np.uint64) ^ centre).view(np.int64))
+            leads.append(np.arange(len(marks)) < own)
+        row = pa.array(np.repeat(np.arange(part.num_rows), [len(b) for b in buckets[1:]]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(buckets)), part.column(1).take(row), part.column(3).value_lengths().take(row).cast(pa.int64()),
+                                          pa.array(np.concatenate(leads))], names=["bucket", "id", "n_shingles", "leads"])
+
+
+def _pairs(candidates: DataFrame, full: DataFrame) -> DataFrame:
+    """``centre, member`` with their shingles."""
+    return candidates.join(full.select(F.col("id").alias("centre"), F.col("shingles").alias("a")), "centre").join(
+        full.select(F.col("id").alias("member"), F.col("shingles").alias("b")), "member").select("centre", "member", "a", "b")
 
 
 def _confirm(candidates: DataFrame, full: DataFrame) -> DataFrame:
     """The close candidates that are similar enough by their shingles in ``full``."""
-    pairs = candidates.where("close").join(full.select(F.col("id").alias("centre"), F.col("shingles").alias("a")), "centre").join(
-        full.select(F.col("id").alias("member"), F.col("shingles").alias("b")), "member")
-    return pairs.select("centre", "member", "a", "b").mapInArrow(_confirmed, "centre long, member long")
+    return _pairs(candidates.where("close"), full).mapInArrow(_confirmed, "centre long, member long")
+
+
+def _close() -> Column:
+    """Sets whose sizes differ too much cannot be similar."""
+    return 100 * F.least("centre_size", "n_shingles") >= SIMILARITY_PERCENT * F.greatest("centre_size", "n_shingles")
 
 
 def _in_components(members: DataFrame, groups: DataFrame) -> DataFrame:
-    return members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return members.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """``bucket, blocks`` of the buckets whose members are in several components; two members alone have been compared."""
-    return members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"),
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")).where("n > 2 and least != most").select("bucket", "blocks")
+def _unsettled(members: DataFrame, at_least: int) -> DataFrame:
+    """The members of buckets that hold several components and ``at_least`` so many members, with their number of ``blocks``."""
+    open_ = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"), F.max("leads").alias("led"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")).where((F.col("n") >= at_least) & F.expr("least != most and led"))
+    return members.join(open_.select("bucket", "blocks"), "bucket")
 
 
 def linked_components(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """``id, component`` of all sets that links reach; ``sets`` has ``id, n_shingles, bands`` of different sets.
+    """``id, component`` of all sets that links reach; ``sets`` has ``id, text_key, n_shingles, bands`` of different sets.
 
     The first centre of a bucket is the smallest id after flipping some of its bits; which bits depends on the bucket's
     order.
     """
-    members = sets.select(F.explode("bands").alias("bucket"), "id")
+    members = sets.select(F.explode("bands").alias("bucket"), "id", "n_shingles")
     flips = F.element_at(F.array(*map(F.lit, _ORDER_FLIPS)), F.pmod("bucket", F.lit(ORDERS)).cast("int") + 1)
-    stars = materialized(members.groupBy("bucket").agg(F.min(F.col("id").bitwiseXOR(flips)).alias("least"), F.count("*").alias("n")).where("n > 1").select(
-        "bucket", F.col("least").bitwiseXOR(flips).alias("centre"), "n"))
-    candidates = materialized(_stars(members, stars.drop("n"), sets))
-    wanted = candidates.select(F.col("centre").alias("doc_id")).union(candidates.select("member")).distinct()
-    full = materialized(texts.join(wanted, "doc_id").select("doc_id", "text").mapInArrow(_sets, "id long, shingles array<long>").dropDuplicates(["id"]))
+    stars = stored(members.groupBy("bucket").agg(F.min(F.struct(F.col("id").bitwiseXOR(flips).alias("least"), "n_shingles")).alias("first"), F.count("*").alias("n")).where("n > 1").select(
+        "bucket", F.col("first.least").bitwiseXOR(flips).alias("centre"), F.col("first.n_shingles").alias("centre_size"), "n"))
+    candidates = stored(members.join(stars.drop("n"), "bucket").where("id != centre").select("centre", F.col("id").alias("member"), _close().alias("close")).distinct())
+    wanted = candidates.select(F.col("centre").alias("id")).union(candidates.select("member")).distinct()
+    full = stored(full_sets(texts, stored(sets.select("id", "text_key").join(wanted, "id", "left_semi").select("text_key"))))
     links = materialized(_confirm(candidates, full))
     groups = connected_components(links)
 
@@ -161,17 +208,23 @@ def linked_components(sets: DataFrame, texts: DataFrame) -> DataFrame:
     apart = candidates.join(end("centre"), "centre", "left").join(end("member"), "member", "left").where(
         F.coalesce("centre_component", "centre") != F.coalesce("member_component", "member")).select("centre").distinct()
     buckets = stars.where("n > 2").join(apart, "centre", "left_semi").select("bucket")
-    touched = candidates.join(apart, "centre", "left_semi").select(F.col("member").alias("id")).union(apart).distinct()
-    rest = materialized(sets.join(touched, "id", "left_semi").select(F.explode("bands").alias("bucket"), "id", "n_shingles").join(buckets, "bucket"))
-    if rest.isEmpty():
-        return groups
-    popular = rest.groupBy("id").agg(F.count("*").alias("n_buckets"))
-    centres = rest.join(popular, "id").groupBy("bucket").agg(F.max_by("id", F.struct("n_buckets", "id")).alias("centre"))
-    links = materialized(links.union(_confirm(_stars(rest, centres, sets), full)))
-    groups = connected_components(links)
-
-    rest = _in_components(rest, groups)
-    rest = materialized(rest.join(_unsettled(rest), "bucket"))
+    rest = _in_components(members.join(buckets, "bucket").withColumn("leads", F.lit(True)), groups)
+    for deal in (True, False):
+        rest = stored(_unsettled(rest, 2))
+        if rest.isEmpty():
+            return groups
+        popular = rest.groupBy("id").agg(F.count("*").alias("n_buckets"))
+        centres = stored(rest.join(popular, "id").groupBy("bucket").agg(F.max(F.struct("n_buckets", "id", "n_shingles", "component")).alias("first")).select(
+            "bucket", F.col("first.id").alias("centre"), F.col("first.n_shingles").alias("centre_size"), F.col("first.component").alias("centre_component")))
+        drawn = rest.join(centres, "bucket")
+        pairs = drawn.where("component != centre_component").select("centre", F.col("id").alias("member"), _close().alias("close")).distinct()
+        links = materialized(links.union(_confirm(pairs, full)))
+        groups = connected_components(links)
+        rest = _unsettled(_in_components(rest.drop("blocks"), groups), 3)
+        if deal:
+            again = stored(rest.join(centres, "bucket").where("id != centre").select("centre", F.col("id").alias("member")).distinct())
+            rest = _in_components(_pairs(again, full).mapInArrow(_dealt, "bucket long, id long, n_shingles long, leads boolean"), groups)
+    rest = stored(rest)
     if rest.isEmpty():
         return groups
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -181,28 +234,44 @@ def linked_components(sets: DataFrame, texts: DataFrame) -> DataFrame:
     return connected_components(links.union(more))
 
 
+def _judged(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n_shingles, first`` of every row; ``first`` has the smallest ``doc_id, text_key`` of its component."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"), "text")
+    sketches = stored(texts.mapInArrow(_sketch, "doc_id long, text_key long, n_shingles long, id long, bands array<long>"))
+    sets = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("id").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")).select(
+        "id", "first", "first.text_key", "n_shingles", "bands"))
+    groups = linked_components(sets.select("id", "text_key", "n_shingles", "bands"), texts)
+    linked = stored(sets.select("id", "first").join(groups, "id"))
+    firsts = stored(linked.groupBy("component").agg(F.min("first").alias("component_first")))
+    named = sets.select("id", "first").join(linked.join(firsts, "component").select("id", "component_first"), "id", "left")
+    named = stored(named.select("id", F.coalesce("component_first", "first").alias("first")))
+    held = F.col("n_shingles") > 0
+    return sketches.drop("bands").join(named, "id", "left").select(
+        "doc_id", "text_key", "n_shingles", F.when(held & F.col("doc_id").isNotNull(), F.col("first")).otherwise(F.struct("doc_id", "text_key")).alias("first"))
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every document.
 
     Documents are linked at a Jaccard similarity of 0.75 or more; a component is all that links reach, named by its
     smallest ``doc_id``, whose document is kept.  Null and empty texts have no shingles and are linked with nothing.
-    Repeated rows count once for links and all come back; a null ``doc_id`` is a component of its own.
+    Repeated rows count once for links and all come back; a null ``doc_id`` is a component of its own.  Different texts
+    under one ``doc_id`` are different documents.  Sets are told apart by 64-bit hashes.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = materialized(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>"))
-    same = ["n_shingles", "sum_a", "sum_b"]
-    held = sketches.where("n_shingles > 0 and doc_id is not null")
-    sets = materialized(held.groupBy(*same).agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")))
-    groups = linked_components(sets, texts)
-    named = materialized(sets.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component")))
-    out = sketches.drop("bands").join(named, same, "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return _judged(documents).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+                                     F.col("first.doc_id").eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def deduplicate(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each near-duplicate component; rows without a ``doc_id`` all stay."""
-    verdicts = materialized(near_duplicates(documents))
-    stay = documents.join(verdicts.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = verdicts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return stay.join(repeated, "doc_id", "left_anti").unionByName(stay.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns)
+    """``documents`` with one row of each near-duplicate component; rows without a ``doc_id`` all stay.
+
+    Rows are told apart by ``doc_id`` and text, so a text stays even if its id belongs to another text as well.
+    """
+    kept = stored(_judged(documents).where("doc_id is not null and text_key = first.text_key").select(F.col("text_key").alias("__text_key")).distinct())
+    stay = documents.where("doc_id is not null").withColumn("__text_key", _text_key()).join(kept, "__text_key", "left_semi")
+    return stay.dropDuplicates(["__text_key"]).select(documents.columns).unionByName(documents.where("doc_id is null"))

@@ -309,3 +309,10 @@ def test_slices_cover_every_row():
     texts = pa.array([*ODD, "y" * 50, None])
     seen = [(first + i, t) for first, part in batches.slices(texts, 40) for i, t in enumerate(part.to_pylist())]
     assert seen == [(i, t or "") for i, t in enumerate([*ODD, "y" * 50, None])]
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    """Texts that share an id, one of which has a copy elsewhere; the exact repeat of a row goes."""
+    rows = [(5, prose(1, 60)), (5, prose(2, 60)), (3, prose(2, 60)), (5, prose(1, 60)), (8, None), (9, "")]
+    stay = near_duplicates.deduplicate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, stay), key=str) == sorted([(5, prose(1, 60)), (3, prose(2, 60)), (8, None), (9, "")], key=str)
