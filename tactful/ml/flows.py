@@ -24,11 +24,10 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tactful.ml.scoring import prediction_columns
+from tactful.ml.scoring import prediction_columns, score_texts, to_features
 from tactful.ml.stages import WordVectorPooler, document_stage, keyed_hash_encoder_stages, tokenizer_stage
 from tactful.operators import metrics, sampling
 from tactful.session import materialized
@@ -208,9 +207,7 @@ def train_sentence(spark: SparkSession, vectors_ok: DataFrame, model_root: str |
 
     ``vectors_ok``: qid, target and ``features`` (array) for usable rows only.
     """
-    rows = vectors_ok.select("qid", "target", array_to_vector("features").alias("features")).withColumn(
-        "label", F.col("target").cast("double")
-    )
+    rows = to_features(vectors_ok.select("qid", "target", "features"), "features").withColumn("label", F.col("target").cast("double"))
     train, test = keyed_train_test(materialized(rows))
     return fit_and_evaluate(spark, [], train, test, reg=reg, weighted=True, kind="sentence",
                             model_root=model_root, keep=["qid", "target"])
@@ -223,3 +220,35 @@ def train_word(spark: SparkSession, questions: DataFrame, dictionary: DataFrame,
     train, test = stratified_train_test(materialized(labelled_rows(questions)))
     return fit_and_evaluate(spark, word_stages(dictionary, dim, pooling), train, test, reg=reg, weighted=False, kind="word",
                             model_root=model_root, keep=["qid", "question_text", "target"])
+
+
+def reviewed_training_rows(stored: DataFrame, decisions: DataFrame, test: DataFrame) -> DataFrame:
+    """Texts that the model judged and moderators decided on, labelled by the latest decision on any of their copies.
+
+    Texts of ``test`` rows stay out, so that no model is trained on a text it is tested on; null counts as empty there.
+    """
+    judged = stored.where("origin = 'model' and question_text is not null").select("store_id", "question_text").join(decisions, "store_id")
+    latest = judged.groupBy("question_text").agg(F.max(F.struct("reviewed_at", "review_id", "decision")).alias("latest"))
+    tested = test.select(F.coalesce("question_text", F.lit("")).alias("question_text")).distinct()
+    target = (F.col("latest.decision") == "remove").cast("int")
+    return latest.join(tested, "question_text", "left_anti").select(
+        F.lit(None).cast("string").alias("qid"), "question_text", target.alias("target"), target.cast("double").alias("label"))
+
+
+def retrain_hashed_text(spark: SparkSession, labelled: DataFrame, stored: DataFrame, decisions: DataFrame, current: PipelineModel, model_root: str,
+                        reg: float = LIGHT_REG) -> tuple[TrainedModel, dict[str, DataFrame]]:
+    """Train the hashed-text model on ``labelled`` rows and reviewed texts, and compare it with the ``current`` model.
+
+    Returns the new model, whose predictions also hold ``old_score``, and the current model's reports on the same test
+    rows.  The current model is only read; the new one gets a folder of its own with both sets of reports.
+    """
+    train, test = keyed_train_test(materialized(labelled_rows(labelled)))
+    train = materialized(train.unionByName(reviewed_training_rows(stored, decisions, test)))
+    keep = ["qid", "question_text", "target"]
+    new = fit_and_evaluate(spark, hashed_text_stages(), train, test, reg=reg, weighted=True, kind="text", model_root=model_root, keep=keep)
+    rows = new.predictions.select("qid", "question_text", F.col("target").alias("label"), F.col("score").alias("new_score"))
+    old = materialized(score_texts(current, rows, rows.columns).withColumnRenamed("target", "prediction"))
+    reports = evaluate(old, "label")
+    write_metrics(reports, f"{new.path}-metrics/current-model")
+    new.predictions = old.select("qid", "question_text", F.col("label").alias("target"), F.col("score").alias("old_score"), "new_score")
+    return new, reports

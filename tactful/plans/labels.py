@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tactful.functions.keyed import keyed_uniform
 from tactful.operators import sampling
+from tactful.operators.groups import question_groups
 from tactful.sources import tables
 
 # u(seed, key) in DuckDB, used by the statements below.
@@ -148,3 +150,21 @@ SELECT question_text,
 FROM s GROUP BY question_text
 HAVING count(*) FILTER (WHERE is_train) > 0 AND count(*) FILTER (WHERE NOT is_train) > 0
 """
+
+
+def leak_free_split(spark: SparkSession, root: str) -> DataFrame:
+    """80/20 train/test split in which questions that share a qid or a text, or a chain of these, stay together."""
+    rows = tables.questions(spark, root).select("qid", "question_text", "target").distinct()
+    grouped = rows.join(question_groups(rows), "qid", "left").withColumn("group_qid", F.coalesce("group_qid", "qid"))
+    split = F.when(keyed_uniform(100, "group_qid") >= 0.8, "test").otherwise("train")
+    return grouped.select("qid", "question_text", "target", "group_qid", split.alias("split"))
+
+
+LEAK_FREE_SPLIT_SQL = f"""
+WITH RECURSIVE r AS (SELECT DISTINCT qid, question_text, target FROM questions),
+links AS (SELECT DISTINCT a.qid AS a, b.qid AS b FROM r a JOIN r b USING (question_text) WHERE a.qid <> b.qid),
+reached AS (SELECT a, b FROM links UNION SELECT reached.a, links.b FROM reached JOIN links ON reached.b = links.a),
+g AS (SELECT a AS qid, min(b) AS least FROM reached GROUP BY a),
+s AS (SELECT r.*, least(r.qid, coalesce(g.least, r.qid)) AS group_qid FROM r LEFT JOIN g USING (qid))
+SELECT qid, question_text, target, group_qid, CASE WHEN {DUCKDB_U.format(seed=100, key="group_qid")} >= 0.8 THEN 'test' ELSE 'train' END AS split FROM s
+"""

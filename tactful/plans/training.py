@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tactful.ml import flows
+from tactful.ml import flows, scoring
 from tactful.operators import metrics, vectors
+from tactful.operators.reviews import latest_decisions
+from tactful.plans import uploads
 from tactful.plans.vocabulary import SENTENCE_DIM, WORD_DIM, word_vector_check
 from tactful.session import materialized, work_dir
 from tactful.sources import tables
@@ -175,3 +177,11 @@ def model_agreement(spark: SparkSession, root: str, reg: float = flows.LIGHT_REG
     w = flows.score(word.model, h.withColumn("label", F.col("target").cast("double")), [*key, "hashed_prediction"])
     both = w.select(F.col("prediction").alias("word_prediction"), "hashed_prediction", "target")
     return both.groupBy("word_prediction", "hashed_prediction", "target").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def retrain_with_feedback(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain the hashed-text model with uploaded labels and moderators' decisions, and score one holdout with both models."""
+    current = scoring.load_model(text_model_path(spark, root))
+    decisions = latest_decisions(tables.question_reviews(spark, root))
+    new, _ = flows.retrain_hashed_text(spark, uploads.merge_question_uploads(spark, root), tables.stored_questions(spark, root), decisions, current, work_dir(spark, "models"))
+    return new.predictions

@@ -49,6 +49,30 @@ WORD_VECTORS = T.StructType([
     T.StructField("vector", T.ArrayType(T.FloatType())),
 ])
 
+STORED_QUESTIONS = T.StructType([
+    T.StructField("store_id", T.LongType()),
+    T.StructField("qid", T.StringType()),
+    T.StructField("question_text", T.StringType()),
+    T.StructField("target", T.IntegerType()),
+    T.StructField("origin", T.StringType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
+QUESTION_REVIEWS = T.StructType([
+    T.StructField("review_id", T.LongType()),
+    T.StructField("store_id", T.LongType()),
+    T.StructField("reviewed_at", T.TimestampType()),
+    T.StructField("moderator", T.StringType()),
+    T.StructField("decision", T.StringType()),
+])
+
+TEST_PREDICTIONS = T.StructType([
+    T.StructField("qid", T.StringType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("target", T.IntegerType()),
+    T.StructField("score", T.DoubleType()),
+])
+
 SCHEMAS = {
     "questions": QUESTIONS,
     "question_files": QUESTION_FILES,
@@ -56,6 +80,9 @@ SCHEMAS = {
     "question_store": LEGACY_STORE,
     "question_vectors": QUESTION_VECTORS,
     "word_vectors": WORD_VECTORS,
+    "stored_questions": STORED_QUESTIONS,
+    "question_reviews": QUESTION_REVIEWS,
+    "test_predictions": TEST_PREDICTIONS,
 }
 
 
@@ -92,6 +119,18 @@ def word_vectors(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "word_vectors")
 
 
+def stored_questions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "stored_questions")
+
+
+def question_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "question_reviews")
+
+
+def test_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "test_predictions")
+
+
 def read_word_vectors_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a word-vector dictionary in GloVe text form (``token v1 v2 ... vd`` per line)
     as ``token STRING, vector ARRAY<FLOAT>``; lines split across all tasks."""

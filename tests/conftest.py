@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("questions", "question_files", "submissions", "question_store", "question_vectors", "word_vectors")
+TABLES = ("questions", "question_files", "submissions", "question_store", "question_vectors", "word_vectors",
+          "stored_questions", "question_reviews", "test_predictions")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
