@@ -90,10 +90,11 @@ def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Archive every web page, then list the archive's records."""
+    """Archive every web page, then rebuild the records and measure their payloads."""
     path = work_dir(spark, "web-archive")
     web_archive.write_archive(table(spark, root, "pages"), path)
-    return web_archive.read_index(spark, path)
+    return web_archive.read_records(spark, path).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"), "record_type", "refers_to")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -45,19 +45,27 @@ def share_budget(children: DataFrame, parent: list[str]) -> DataFrame:
         open_weight > 0, F.least("capacity", F.col("weight") * rest / open_weight)).otherwise(0.0)).drop("full")
 
 
+def _weight(value: Column, known: Mapping[str, float]) -> Column:
+    weight = F.lit(1.0)
+    for name, w in known.items():
+        weight = F.when(value == name, F.lit(float(w))).otherwise(weight)
+    return weight
+
+
 def leaf_budgets(supply: DataFrame, tree: list[str], weights: Mapping[str, Mapping[str, float]], budget: float | None, max_epochs: int) -> DataFrame:
-    """``supply`` (the tree's columns and ``tokens``, one row per leaf) with each leaf's ``budget``."""
+    """``supply`` (the tree's columns and ``tokens``, one row per leaf) with each leaf's ``budget``.
+
+    A node can take what its leaves can; a leaf that has weight 0, or lies below such a node, can take nothing.
+    """
     level = supply.agg(F.lit(budget).cast("double").alias("b"), F.sum("tokens").cast("double").alias("t")).select(
         F.coalesce("b", "t", F.lit(0.0)).alias("budget"), F.lit(0).alias("n0"))
+    open_ = F.least(*(_weight(F.col(c).cast("string"), weights.get(c, {})) for c in tree), F.lit(1.0)) > 0
+    supply = supply.withColumn("most", F.when(open_, F.col("tokens") * float(max_epochs)).otherwise(0.0))
     for depth, name in enumerate(tree, 1):
-        known = weights.get(name, {})
-        weight = F.lit(1.0)
-        for value, w in known.items():
-            weight = F.when(F.col("node") == value, F.lit(float(w))).otherwise(weight)
         up, down = [f"n{i}" for i in range(depth)], [f"n{i}" for i in range(depth + 1)]
         keys = [F.lit(0).alias("n0"), *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(f"n{i}") for i, c in enumerate(tree[:depth], 1))]
-        nodes = supply.groupBy(*keys).agg((F.sum("tokens") * float(max_epochs)).alias("capacity"), F.first(F.col(name).cast("string")).alias("node"))
-        level = share_budget(nodes.withColumn("weight", weight).join(level, up), up).select(*down, "budget")
+        nodes = supply.groupBy(*keys).agg(F.sum("most").alias("capacity"), F.first(F.col(name).cast("string")).alias("node"))
+        level = share_budget(nodes.withColumn("weight", _weight(F.col("node"), weights.get(name, {}))).join(level, up), up).select(*down, "budget")
     return level
 
 

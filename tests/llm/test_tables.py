@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from tactful.llm import mixing, nearest, web_archive
+from tactful.llm import jobs, mixing, nearest, web_archive
 from tactful.llm.components import connected_components
 
 
@@ -60,6 +62,41 @@ def test_siblings_take_a_shortage_before_other_families(spark):
     assert taken.where("kind = 'a' and lang = 'x'").groupBy("doc_id").agg(F.count("*").alias("n"), F.max("epoch").alias("e")).where("n != 2 or e != 1").count() == 0
 
 
+def shared(node: dict, weights: dict, budget: float, most: int, depth: int = 0) -> dict:
+    """Budgets by plain recursion; a leaf is a number of tokens."""
+    def capacity(child, name, level):
+        if weights[level].get(name, 1) <= 0:
+            return 0
+        return child * most if not isinstance(child, dict) else sum(capacity(c, n, level + 1) for n, c in child.items())
+
+    room, given = {n: capacity(c, n, depth) for n, c in node.items()}, {}
+    left, waiting = budget, {n for n in node if room[n] > 0}
+    while waiting:
+        whole = sum(weights[depth].get(n, 1) for n in waiting)
+        share = {n: left * weights[depth].get(n, 1) / whole for n in waiting}
+        full = {n for n in waiting if room[n] <= share[n]}
+        given |= {n: room[n] if n in full else share[n] for n in (full or waiting)}
+        left -= sum(room[n] for n in full)
+        waiting = waiting - full if full else set()
+    found = {}
+    for name, child in node.items():
+        own = given.get(name, 0)
+        found |= {(name, *k): v for k, v in shared(child, weights, own, most, depth + 1).items()} if isinstance(child, dict) else {(name,): own}
+    return found
+
+
+def test_budgets_match_plain_recursion(spark):
+    for seed in range(4):
+        random = np.random.default_rng(seed)
+        weights = [{n: float(random.integers(0, 4)) for n in "abcd"} for _ in range(3)]
+        tree = {a: {b: {c: int(random.integers(1, 1000)) for c in "abcd"[:random.integers(1, 5)]} for b in "abcd"[:random.integers(1, 5)]} for a in "abc"}
+        rows = [(a, b, c, n) for a, x in tree.items() for b, y in x.items() for c, n in y.items()]
+        found = mixing.leaf_budgets(spark.createDataFrame(rows, "a string, b string, c string, tokens long"), ["a", "b", "c"], dict(zip("abc", weights, strict=True)), 9000, 2)
+        budgets = {tuple(r[f"n{i}"][1:] for i in (1, 2, 3)): r["budget"] for r in found.collect()}
+        want = shared(tree, weights, 9000, 2)
+        assert budgets.keys() == want.keys() and all(abs(budgets[k] - want[k]) < 1e-6 for k in want), seed
+
+
 def test_mix_of_odd_rows(spark):
     odd = [(1, None, None, None, None, None), (2, "", "a", "x", "s", "e"), (None, "some words", "a", None, "s", "e"), (3, "w " * 50_000, "a", "x", "s", "e"), (3, "w " * 50_000, "a", "x", "s", "e")]
     assert mixed(spark, odd, weights={}, budget=1e9, max_epochs=3).where("text like 'w%'").count() == 6
@@ -88,6 +125,19 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     assert index == {p: len((h or "").encode()) for p, _, h in pages}
 
 
+def test_archived_pages_of_a_folder(spark, tmp_path):
+    """Digests of the rebuilt payloads; repeated rows give repeated records; an empty table an empty archive."""
+    # made-up pages
+    pages = [(1, "u", "<p>é</p>" * 300), (2, "u", "<p>é</p>" * 300), (2, "u", "<p>é</p>" * 300), (3, None, None), (4, "u", "x" * 999), (5, "u", "x" * 999)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    found = sorted(tuple(r) for r in jobs.archived_pages(spark, str(tmp_path)).collect())
+    want = [(i, len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest(), "revisit" if i == 1 else "response", 2 if i == 1 else None) for i, _, h in pages]
+    assert found == sorted(want)
+    table.limit(0).write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert jobs.archived_pages(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(501, 700)]
