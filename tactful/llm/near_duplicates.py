@@ -7,7 +7,7 @@ shingle sets.  Buckets that this leaves in several components get a second star,
 buckets.
 
 Members that are still apart mostly share one long passage and little else.  Two of them can only be similar if they
-share one of the shingles that each puts first, and what their centre has too comes last.  So buckets are dealt
+share one of the shingles that each puts first, and shingles that many of them hold come last.  So buckets are dealt
 anew by these shingles, and only members that meet again are compared.
 """
 
@@ -33,6 +33,11 @@ BINS = BANDS * BAND_BINS
 ORDERS = 4
 #: About so many shingles of a bucket form a block; a task compares two blocks.
 BLOCK_SHINGLES = 200_000
+#: Shingles of so many sets are common.
+COMMON_SETS = 10
+#: Pairs that agree in fewer bins are not compared any further.  A similar pair agrees in 240 on average, and in fewer
+#: than this with a chance of about 1 in 10^9.
+LIKELY_BINS = 192
 
 _ORDER_FLIPS = [0, 0x2A6D5B3C71E94F15, 0x5592A4C38E16B0EA, 0x7FFFFFFFFFFFFFFF]
 _EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
@@ -83,7 +88,8 @@ def _sketch(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id, shingles`` of the texts whose ``text_key`` is in ``wanted``; texts do not leave their task."""
+    """``id, shingles, bins`` of the texts whose ``text_key`` is in ``wanted``; texts do not leave their task.
+    ``bins`` has the last byte of every bin of the signature."""
     table = texts.sparkSession.sparkContext.broadcast(BitTable(wanted))
 
     def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +97,37 @@ def full_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             part = part.filter(pa.array(table.value.holds(part.column(0).to_numpy().view(np.uint64))))
             for first, some in batches.slices(part.column(1)):
                 sets = shingle_sets(some)
-                yield pa.RecordBatch.from_arrays([part.column(0).slice(first, len(some)), set_ids(sets), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                                                 names=["text_key", "id", "shingles"])
+                bins = [signatures([s]).astype(np.uint8).tobytes() if len(s) else b"" for s in sets]
+                yield pa.RecordBatch.from_arrays([part.column(0).slice(first, len(some)), set_ids(sets), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(bins, pa.binary())],
+                                                 names=["text_key", "id", "shingles", "bins"])
 
-    found = texts.select("text_key", "text").mapInArrow(rows, "text_key long, id long, shingles array<long>")
+    found = texts.select("text_key", "text").mapInArrow(rows, "text_key long, id long, shingles array<long>, bins binary")
     return found.join(wanted, "text_key", "left_semi").drop("text_key")
 
 
+def _bins(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def _likely(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that agree in enough bins."""
+    for part in parts:
+        agree = (_bins(part.column(2)) == _bins(part.column(3))).sum(axis=1)
+        yield part.select([0, 1]).filter(pa.array(agree >= LIKELY_BINS))
+
+
+def _promising(members: pa.Table) -> pa.Table:
+    """``bucket, id`` of the members that agree in enough bins with one of another component."""
+    bins, group = _bins(members["bins"]), members["component"].to_numpy()
+    names, counts = np.unique(group, return_counts=True)
+    found = np.zeros(len(group), bool)
+    for i in np.flatnonzero(group != names[counts.argmax()]):
+        near = (group != group[i]) & ((bins == bins[i]).sum(axis=1) >= LIKELY_BINS)
+        found |= near
+        found[i] |= near.any()
+    return members.select(["bucket", "id"]).filter(pa.array(found))
+
+
 def _confirmed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sets are similar enough."""
     for part in parts:
@@ -133,41 +163,58 @@ def _compared(members: pa.Table) -> pa.Table:
     return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["centre", "member"])
 
 
-def leading_shingles(own: np.ndarray, centre: np.ndarray) -> tuple[np.ndarray, int]:
-    """(leading shingles, how many of them to be found by) of a set, when those that ``centre`` has too come last.
+def leading_shingles(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, int]:
+    """(leading shingles, how many of them to be found by) of a set; those marked as ``common`` come last.
 
     Of two similar sets, the smaller one shares 6/7 of its shingles at least and the larger one 3/4.  So if both are in
     the same order, one of the first shingles of the smaller set is among the first ones of the larger set.
     """
-    last = np.isin(own, centre, assume_unique=True)
     n, share = len(own), SIMILARITY_PERCENT
-    ordered = np.concatenate([own[~last], own[last]])
+    ordered = np.concatenate([own[~common], own[common]])
     return ordered[:n + (-share * n // 100) + 1], n + (-2 * share * n // (100 + share)) + 1
 
 
-def _dealt(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each member once for each of its leading shingles."""
-    for part in parts:
-        centres = batches.mix(part.column(0).to_numpy().view(np.uint64))
-        buckets, leads = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-        for centre, left, right in zip(centres, part.column(2), part.column(3), strict=True):
-            marks, own = leading_shingles(right.values.to_numpy(), left.values.to_numpy())
-            buckets.append(batches.mix(marks.view(np.uint64) ^ centre).view(np.int64))
-            leads.append(np.arange(len(marks)) < own)
-        row = pa.array(np.repeat(np.arange(part.num_rows), [len(b) for b in buckets[1:]]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(buckets)), part.column(1).take(row), part.column(3).value_lengths().take(row).cast(pa.int64()),
-                                          pa.array(np.concatenate(leads))], names=["bucket", "id", "n_shingles", "leads"])
+def _dealt(sets: DataFrame) -> DataFrame:
+    """``bucket, id, n_shingles, leads``: each of ``sets`` once for each of its leading shingles."""
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+    common = sets.sparkSession.sparkContext.broadcast(BitTable(counts.where(F.col("n") >= COMMON_SETS).select("shingle")))
+
+    def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            buckets, leads = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+            for held in part.column(1):
+                shingles = held.values.to_numpy()
+                marks, own = leading_shingles(shingles, common.value.holds(shingles.view(np.uint64)))
+                buckets.append(marks)
+                leads.append(np.arange(len(marks)) < own)
+            row = pa.array(np.repeat(np.arange(part.num_rows), [len(b) for b in buckets[1:]]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(buckets)), part.column(0).take(row), part.column(1).value_lengths().take(row).cast(pa.int64()),
+                                              pa.array(np.concatenate(leads))], names=["bucket", "id", "n_shingles", "leads"])
+
+    return sets.select("id", "shingles").mapInArrow(rows, "bucket long, id long, n_shingles long, leads boolean")
+
 
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """``bucket, id, n_shingles`` of the buckets that several sets share, and of a few others."""
+    shared = sets.select(F.explode("bands").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    table = sets.sparkSession.sparkContext.broadcast(BitTable(shared))
+
+    def rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            buckets = part.column(2).flatten()
+            held = np.flatnonzero(table.value.holds(buckets.to_numpy().view(np.uint64)))
+            row = pa.array(np.repeat(np.arange(part.num_rows), part.column(2).value_lengths())[held])
+            yield pa.RecordBatch.from_arrays([buckets.take(pa.array(held)), part.column(0).take(row), part.column(1).take(row)], names=["bucket", "id", "n_shingles"])
 
-def _pairs(candidates: DataFrame, full: DataFrame) -> DataFrame:
-    """``centre, member`` with their shingles."""
-    return candidates.join(full.select(F.col("id").alias("centre"), F.col("shingles").alias("a")), "centre").join(
-        full.select(F.col("id").alias("member"), F.col("shingles").alias("b")), "member").select("centre", "member", "a", "b")
+    return sets.select("id", "n_shingles", "bands").mapInArrow(rows, "bucket long, id long, n_shingles long")
 
 
 def _confirm(candidates: DataFrame, full: DataFrame) -> DataFrame:
     """The close candidates that are similar enough by their shingles in ``full``."""
-    return _pairs(candidates.where("close"), full).mapInArrow(_confirmed, "centre long, member long")
+    both = lambda pairs, what: pairs.join(full.select(F.col("id").alias("centre"), F.col(what).alias("a")), "centre").join(
+        full.select(F.col("id").alias("member"), F.col(what).alias("b")), "member").select("centre", "member", "a", "b")
+    likely = stored(both(candidates.where("close"), "bins").mapInArrow(_likely, "centre long, member long"))
+    return both(likely, "shingles").mapInArrow(_confirmed, "centre long, member long")
 
 
 def _close() -> Column:
@@ -180,11 +227,19 @@ def _in_components(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, at_least: int) -> DataFrame:
-    """The members of buckets that hold several components and ``at_least`` so many members, with their number of ``blocks``."""
+    """The members of buckets that hold several components and ``at_least`` so many members, with their number of
+    ``blocks``.  Of buckets with the same members one is enough."""
     open_ = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"), F.max("leads").alias("led"),
+        F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most"), F.max("leads").alias("led"), F.bit_xor(F.xxhash64("id")).alias("whole"),
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")).where((F.col("n") >= at_least) & F.expr("least != most and led"))
-    return members.join(open_.select("bucket", "blocks"), "bucket")
+    return members.join(open_.groupBy("n", "whole").agg(F.min("bucket").alias("bucket"), F.first("blocks").alias("blocks")).select("bucket", "blocks"), "bucket")
+
+
+def _cells(members: DataFrame) -> DataFrame:
+    """``members`` once for each pair of blocks that they belong to."""
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "bucket", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "id", "component")
 
 
 def linked_components(sets: DataFrame, texts: DataFrame) -> DataFrame:
@@ -193,7 +248,7 @@ def linked_components(sets: DataFrame, texts: DataFrame) -> DataFrame:
     The first centre of a bucket is the smallest id after flipping some of its bits; which bits depends on the bucket's
     order.
     """
-    members = sets.select(F.explode("bands").alias("bucket"), "id", "n_shingles")
+    members = stored(_bucket_members(sets))
     flips = F.element_at(F.array(*map(F.lit, _ORDER_FLIPS)), F.pmod("bucket", F.lit(ORDERS)).cast("int") + 1)
     stars = stored(members.groupBy("bucket").agg(F.min(F.struct(F.col("id").bitwiseXOR(flips).alias("least"), "n_shingles")).alias("first"), F.count("*").alias("n")).where("n > 1").select(
         "bucket", F.col("first.least").bitwiseXOR(flips).alias("centre"), F.col("first.n_shingles").alias("centre_size"), "n"))
@@ -222,15 +277,16 @@ def linked_components(sets: DataFrame, texts: DataFrame) -> DataFrame:
         groups = connected_components(links)
         rest = _unsettled(_in_components(rest.drop("blocks"), groups), 3)
         if deal:
-            again = stored(rest.join(centres, "bucket").where("id != centre").select("centre", F.col("id").alias("member")).distinct())
-            rest = _in_components(_pairs(again, full).mapInArrow(_dealt, "bucket long, id long, n_shingles long, leads boolean"), groups)
-    rest = stored(rest)
+            apart = stored(full.join(rest.select("id").distinct(), "id", "left_semi"))
+            rest = _in_components(_dealt(apart), groups)
+    # buckets around one centre hold much the same members, so these travel once for all of them
+    around = rest.join(centres.select("bucket", "centre"), "bucket").select(F.col("centre").alias("bucket"), "id", "n_shingles", "component").distinct()
+    rest = stored(_unsettled(around.withColumn("leads", F.lit(True)), 2))
     if rest.isEmpty():
         return groups
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = rest.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "bucket", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "id", "component")
-    more = cells.join(full, "id").groupBy("bucket", "row", "column").applyInArrow(_compared, "centre long, member long")
+    promising = _cells(rest).join(full.select("id", "bins"), "id").groupBy("bucket", "row", "column").applyInArrow(_promising, "bucket long, id long").distinct()
+    rest = stored(_unsettled(rest.drop("blocks").join(promising, ["bucket", "id"], "left_semi"), 2))
+    more = _cells(rest).join(full.select("id", "shingles"), "id").groupBy("bucket", "row", "column").applyInArrow(_compared, "centre long, member long")
     return connected_components(links.union(more))
 
 
