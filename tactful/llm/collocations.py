@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tactful.llm import batches
 from tactful.llm.bit_table import BitTable
-from tactful.session import materialized
+from tactful.session import stored
 
 MAX_WORDS = 3
 MIN_COUNT = 10
@@ -35,6 +35,8 @@ BURST = 50_000
 CAPACITY = 300_000
 #: Words that a task numbers before it starts anew.
 NUMBERED_WORDS = 400_000
+#: Each language's phrases are merged in so many groups.
+BUCKETS = 1024
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -109,7 +111,7 @@ class Vocabulary:
         self.langs.append(langs.take(pa.array(new)).cast(pa.large_string()))
         return numbers[inverse]
 
-    def runs(self, keys: np.ndarray, counts: np.ndarray, size: int, n_buckets: int) -> pa.RecordBatch:
+    def runs(self, keys: np.ndarray, counts: np.ndarray, size: int) -> pa.RecordBatch:
         """``lang, bucket, phrases, counts``: the phrases of each language and bucket, a line each."""
         words, langs = pa.chunked_array(self.words).combine_chunks(), pa.chunked_array(self.langs).combine_chunks()
         self.words, self.langs = [words], [langs]
@@ -118,9 +120,9 @@ class Vocabulary:
         bucket = np.zeros(len(keys), np.uint64)
         for n in numbers:
             bucket = batches.mix(bucket + hashes[n])
-        bucket = (bucket % np.uint64(n_buckets)).astype(np.int64)
+        bucket = (bucket % np.uint64(BUCKETS)).astype(np.int64)
         lang = langs.take(pa.array(numbers[0])).dictionary_encode()
-        group = lang.indices.to_numpy() * n_buckets + bucket
+        group = lang.indices.to_numpy() * BUCKETS + bucket
         order = np.argsort(group, kind="stable")
         starts = np.flatnonzero(np.diff(group[order], prepend=-1))
         offsets = pa.array(np.append(starts, len(order)), pa.int32())
@@ -149,9 +151,7 @@ def _pieces(texts: pa.Array, langs: pa.Array) -> tuple[batches.Words, np.ndarray
 
 def count_phrases(documents: DataFrame, size: int, parts: BitTable | None) -> DataFrame:
     """``lang, phrase, n`` of all phrases of ``size`` words whose two longest parts are in ``parts``."""
-    spark = documents.sparkSession
-    parts = spark.sparkContext.broadcast(parts)
-    n_buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = documents.sparkSession.sparkContext.broadcast(parts)
 
     def rows(batches_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, vocabulary = PhraseTrie(), Vocabulary()
@@ -161,7 +161,7 @@ def count_phrases(documents: DataFrame, size: int, parts: BitTable | None) -> Da
                 if not len(hashes):
                     continue
                 if len(vocabulary.numbers) > NUMBERED_WORDS or len(vocabulary.numbers) + len(hashes) >= 1 << WORD_BITS:
-                    yield vocabulary.runs(*trie.spill(0), size, n_buckets)
+                    yield vocabulary.runs(*trie.spill(0), size)
                     trie, vocabulary = PhraseTrie(), Vocabulary()
                 numbers = vocabulary.number(found, hashes, langs)
                 begin, _ = batches.runs(found, hashes, size)
@@ -175,9 +175,9 @@ def count_phrases(documents: DataFrame, size: int, parts: BitTable | None) -> Da
                     keys = keys << WORD_BITS | numbers[begin + k]
                 trie.add(keys)
                 if len(trie) > CAPACITY:
-                    yield vocabulary.runs(*trie.spill(CAPACITY // 2), size, n_buckets)
+                    yield vocabulary.runs(*trie.spill(CAPACITY // 2), size)
         if len(trie):
-            yield vocabulary.runs(*trie.spill(0), size, n_buckets)
+            yield vocabulary.runs(*trie.spill(0), size)
 
     runs = documents.mapInArrow(rows, "lang string, bucket long, phrases string, counts array<int>").repartition("lang", "bucket")
     counts = runs.select("lang", "bucket", F.inline(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))))
@@ -197,11 +197,11 @@ def frequent_phrases(documents: DataFrame, max_words: int = MAX_WORDS, min_count
     """(phrases, totals): ``lang, size, phrase, n`` of every phrase of up to ``max_words`` words, three at most, that
     occurs ``min_count`` times or more in its language, and ``lang, n`` with all words of each language."""
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
-    words = materialized(count_phrases(texts, 1, None))
+    words = stored(count_phrases(texts, 1, None))
     levels = [words.where(F.col("n") >= min_count)]
     for size in range(2, max_words + 1):
         parts = BitTable(levels[-1].select("lang", "phrase").mapInArrow(_marks, "mark long"))
-        levels.append(materialized(count_phrases(texts, size, parts).where(F.col("n") >= min_count)))
+        levels.append(stored(count_phrases(texts, size, parts).where(F.col("n") >= min_count)))
     phrases = levels[0].withColumn("size", F.lit(1))
     for size, level in enumerate(levels[1:], 2):
         phrases = phrases.unionByName(level.withColumn("size", F.lit(size)))
