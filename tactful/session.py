@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +53,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made in this block remove their shuffle files when they end.
+
+    Once a table is written nobody reads the shuffles behind it, yet Spark would keep them until the driver next
+    collects garbage; in a long job they take more disk than the tables.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, lineage cut.
 
@@ -58,7 +76,8 @@ def materialized(df: DataFrame) -> DataFrame:
     requests): without it each pass would recompute them from the input.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with _shuffles_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -67,5 +86,6 @@ def stored(df: DataFrame) -> DataFrame:
     Like ``materialized``, but the planner knows the table's true size, so it can send a small one to every task.
     """
     path = work_dir(df.sparkSession, "table")
-    df.write.parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.select("*").write.parquet(path)
     return df.sparkSession.read.parquet(path)
