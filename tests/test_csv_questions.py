@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tactful.sources.csv_questions import read_questions, write_questions_csv
+from tactful.sources.csv_questions import index_questions, read_questions, write_questions_csv
 from tests.conftest import data_dir
 
 # A made-up export with quoting, a multi-line field, empty text, a junk label and padding.
@@ -40,3 +40,35 @@ def test_round_trip(spark, scale, tmp_path):
     write_questions_csv(q, str(tmp_path / "out"))
     back = read_questions(spark, str(tmp_path / "out"))
     assert sorted(back.collect(), key=repr) == sorted(q.collect(), key=repr)
+
+
+@pytest.mark.parametrize("size", [9, 16, 23, 31, 1000])
+def test_one_file_is_read_alike_wherever_it_is_cut(spark, tmp_path, size):
+    """Cuts fall inside quotes, characters and line ends; one text covers several ranges."""
+    long_text = "\n".join(f'line ""{i}"", é' for i in range(12))
+    export = EXPORT + f'q9,"{long_text}",1\n"q10","",\n"q11","\n\n",0\n'
+    f = tmp_path / "questions.csv"
+    f.write_bytes(export.encode())
+    settings = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert size == 1000 or spark.read.text(str(f)).rdd.getNumPartitions() > 5
+        rows = index_questions(spark, str(f)).orderBy("seq").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [r.seq for r in rows] == list(range(1, 12))
+    assert [tuple(r)[3:] for r in rows] == [tuple(r) for r in read_questions(spark, str(f)).collect()]
+    for r in rows:
+        rest = export.encode()[r.first_byte:]
+        assert rest.lstrip(b'"').startswith(r.qid.encode())
+        assert export.encode()[:r.first_byte].count(b"\n") == r.first_line - 1
+
+
+def test_several_files_have_no_common_index(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(EXPORT, encoding="utf-8")
+    with pytest.raises(ValueError, match="exactly one file"):
+        index_questions(spark, str(tmp_path))
