@@ -27,6 +27,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tactful.ml.learned_vectors import learn_word_vectors
 from tactful.ml.scoring import prediction_columns, score_texts, to_features
 from tactful.ml.stages import WordVectorPooler, document_stage, keyed_hash_encoder_stages, tokenizer_stage
 from tactful.operators import metrics, sampling
@@ -202,6 +203,18 @@ def train_hashed_encoder(spark: SparkSession, questions: DataFrame, model_root:
                             model_root=model_root, keep=["qid", "question_text", "target"])
 
 
+def train_learned_encoder(spark: SparkSession, questions: DataFrame, model_root: str | None, reg: float = DEFAULT_REG, dim: int = 64) -> TrainedModel:
+    """The sentence flow with an encoder learned from the training texts: the mean of their words' learned vectors.
+
+    The vectors are saved with the model, as part of its encoder stage.
+    """
+    train, test = keyed_train_test(materialized(labelled_rows(questions)))
+    tokens = Pipeline(stages=[document_stage(), tokenizer_stage()]).fit(train).transform(train)
+    dictionary = materialized(learn_word_vectors(tokens, dim))
+    return fit_and_evaluate(spark, word_stages(dictionary, dim), train, test, reg=reg, weighted=True, kind="sentence",
+                            model_root=model_root, keep=["qid", "question_text", "target"])
+
+
 def train_sentence(spark: SparkSession, vectors_ok: DataFrame, model_root: str | None, reg: float = DEFAULT_REG) -> TrainedModel:
     """Weighted LR on upstream sentence vectors.
 

@@ -69,6 +69,11 @@ def train_sentence_model_hashed_encoder(spark: SparkSession, root: str, reg: flo
     return flows.train_hashed_encoder(spark, tables.questions(spark, root), work_dir(spark, "models"), reg).predictions
 
 
+def train_learned_encoder_model(spark: SparkSession, root: str, reg: float = 0.05) -> DataFrame:
+    """Test-row predictions of the sentence flow run with an encoder learned from the training texts."""
+    return flows.train_learned_encoder(spark, tables.questions(spark, root), work_dir(spark, "models"), reg).predictions
+
+
 def train_word_model(spark: SparkSession, root: str, reg: float = flows.DEFAULT_REG) -> DataFrame:
     """Test-row predictions of the unweighted mean-word-vector model.
 
