@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tactful.llm import batches
+from tactful.session import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 QUOTES = re.compile(r"[\"“”„«»]")
@@ -29,7 +30,7 @@ CLOSERS = {'"': '"', "“": "”", "”": "”", "„": "“”", "«": "»", "
 ENDING = re.compile(r"(?<=[\w.!?…]).(?!\w)")
 #: Shorter terms must match exactly.
 FUZZY_LENGTH = 5
-#: Words whose matches a Python worker remembers.
+#: Words whose matches a task remembers.
 KNOWN_WORDS = 1_000_000
 STEM_LENGTHS = (4, 5, 6, 7)
 WINDOW_WORDS_APART = 200
@@ -55,7 +56,7 @@ def quotations(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=1)
 def _known_matches(lexicon: str) -> dict[str, tuple[float, int] | None]:
-    """What this worker has found for each word so far."""
+    """What this task has found for each word so far."""
     return {}
 
 
@@ -90,7 +91,7 @@ class Trie:
         self.version = uuid4().hex
 
     def matches(self, words: set[str]) -> dict[str, tuple[float, int]]:
-        """The matches of those ``words`` that have one; each word is looked up once per worker."""
+        """The matches of those ``words`` that have one; each word is looked up once per task."""
         known = _known_matches(self.version)
         if len(known) > KNOWN_WORDS:
             known.clear()
@@ -176,6 +177,8 @@ class ToxicityModel:
 def learn_lexicon(labelled: DataFrame, min_share: float = 0.004, min_documents: int = 3, min_odds: float = 30.0) -> Trie:
     """Words and stems that mark toxic texts: held by ``min_share`` of them and ``min_odds`` times as common there.
 
+    A term must also be too one-sided for chance, so that at most about a tenth of the terms kept are flukes
+    (Benjamini and Hochberg's procedure).  This matters where few texts are labelled.
     Equal texts count once.  The lexicon's size is bounded: a text of n words supports n terms at most, and each
     needs its share of the texts.
     """
@@ -190,8 +193,16 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.004, min_documents:
     counts = texts.select("toxic", F.explode(F.concat("words", stems)).alias("term")).groupBy("term").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     odds = ((F.col("bad") + 0.5) / (sizes[1] + 1)) / ((F.col("good") + 0.5) / (sizes[0] + 1))
-    found = {r["term"]: (r["bad"], float(np.log(r["odds"]))) for r in counts.withColumn("odds", odds).where(
-        (F.col("bad") >= max(min_documents, min_share * sizes[1])) & (F.col("odds") >= min_odds)).collect()}
+    toxic_share = sizes[1] / (sizes[0] + sizes[1])
+    both = F.col("bad") + F.col("good")
+    # Chernoff's bound on the chance of so many toxic texts among those that hold the term
+    log_chance = -(F.col("bad") * F.log(F.col("bad") / both / toxic_share) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / both / (1 - toxic_share))).otherwise(0))
+    counts = stored(counts)
+    rows = counts.withColumn("odds", odds).withColumn("log_chance", log_chance).where(
+        (F.col("bad") >= max(min_documents, min_share * sizes[1])) & (F.col("odds") >= min_odds)).orderBy("log_chance", "term").collect()
+    allowed = np.log(0.1 * np.arange(1, len(rows) + 1) / max(counts.count(), 1))
+    surest = np.flatnonzero(np.array([r["log_chance"] for r in rows]) <= allowed)
+    found = {r["term"]: (r["bad"], float(np.log(r["odds"]))) for r in rows[:surest[-1] + 1 if len(surest) else 0]}
     for term, (bad, weight) in sorted(found.items()):
         if term[-1] != "*":
             trie.add(term, weight, fuzzy=len(term) >= FUZZY_LENGTH)
@@ -246,5 +257,6 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             at = part.schema.get_field_index("text")
             for first, texts in batches.slices(part.column(at)):
                 yield pa.RecordBatch.from_arrays([*part.slice(first, len(texts)).columns, pa.array(model.scores(texts.to_pylist()), pa.float64())], names=names)
+        _known_matches.cache_clear()  # the worker may serve other jobs next
 
     return kept.mapInArrow(rows, StructType([*kept.schema.fields]).add("toxicity", DoubleType()))
