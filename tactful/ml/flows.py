@@ -265,3 +265,17 @@ def retrain_hashed_text(spark: SparkSession, labelled: DataFrame, stored: DataFr
     write_metrics(reports, f"{new.path}-metrics/current-model")
     new.predictions = old.select("qid", "question_text", F.col("label").alias("target"), F.col("score").alias("old_score"), "new_score")
     return new, reports
+
+
+def score_unseen(rows: DataFrame, fold: str = "fold", reg: float = LIGHT_REG) -> DataFrame:
+    """Labelled ``rows`` with ``score``, the class-1 probability by a hashed-text model fitted on all other folds.
+
+    Rows that must not teach each other's model belong in one fold.  There should be at least two folds and few.
+    """
+    rows = materialized(rows.withColumn("label", F.col("target").cast("double")))
+    scored = rows.limit(0).withColumn("score", F.lit(0.0))
+    for (held,) in sorted(rows.select(fold).distinct().collect()):
+        train = with_training_weights(rows.where(F.col(fold) != held))
+        model = Pipeline(stages=[*hashed_text_stages(), logistic_regression(reg, True)]).fit(train)
+        scored = scored.unionByName(score(model, rows.where(F.col(fold) == held), rows.columns).drop("prediction"))
+    return scored.drop("label")

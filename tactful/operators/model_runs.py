@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tactful.operators import metrics
-from tactful.operators.ordered import running_totals
+from tactful.operators.ordered import in_ranges, running_totals
 from tactful.session import stored
 
 
@@ -92,3 +93,44 @@ def compare_runs(predictions: DataFrame) -> DataFrame:
     return runs.join(stats, "model", "left").select(
         "model", "previous_model", F.coalesce("positives", F.lit(0)).alias("positives"), F.coalesce("negatives", F.lit(0)).alias("negatives"),
         "roc_auc", "previous_roc_auc", difference.alias("difference"), "std_error", two_sided_p(F.when(F.col("std_error") > 0, difference / F.col("std_error"))).alias("p_value"))
+
+
+def rising_blocks(rows: list[int], positives: list[int]) -> np.ndarray:
+    """For each entry, the first entry of its block, when neighbours are joined until the share of positives rises
+    from block to block."""
+    blocks: list[tuple[int, int, int]] = []
+    for first, (n, p) in enumerate(zip(rows, positives)):
+        while blocks and blocks[-1][2] * n >= p * blocks[-1][1]:
+            first, more, hits = blocks.pop()
+            n, p = n + more, p + hits
+        blocks.append((first, n, p))
+    starts = np.array([b[0] for b in blocks], np.int64)
+    return np.repeat(starts, np.diff(starts, append=len(rows)))
+
+
+def _block_in_range(part: pd.DataFrame) -> pd.DataFrame:
+    part = part.sort_values("_place", ignore_index=True)
+    return part.assign(_block=rising_blocks(part["rows"].tolist(), part["positives"].tolist()))
+
+
+def _share_of_run(blocks: pd.DataFrame) -> pd.DataFrame:
+    blocks = blocks.sort_values(["_range", "_block"], ignore_index=True)
+    sums = blocks.groupby(rising_blocks(blocks["rows"].tolist(), blocks["positives"].tolist()))[["positives", "rows"]].transform("sum")
+    return blocks[["model", "_range", "_block"]].assign(calibrated=sums["positives"] / sums["rows"])
+
+
+def calibrate_runs(predictions: DataFrame) -> DataFrame:
+    """The probability behind each score of each run: ``model, score, rows, positives, calibrated``.
+
+    ``calibrated`` is the isotonic least-squares fit: it never falls as the score rises.  Ranges of scores are fitted
+    on their own first, and only their blocks are fitted together.  Shares that rise from block to block need ever
+    larger blocks, so even a range of n rows made for it has in the order of n^(2/3) of them, and usual ones far fewer.
+    """
+    per_score = usable_predictions(predictions).groupBy("model", "score").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("target") == 1).alias("positives"))
+    ranged = in_ranges(per_score, [F.col("model"), F.col("score")])
+    fitted = stored(ranged.groupBy("model", "_range").applyInPandas(
+        _block_in_range, "model string, score double, rows long, positives long, _range long, _place long, _block long"))
+    blocks = fitted.groupBy("model", "_range", "_block").agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
+    shares = stored(blocks.groupBy("model").applyInPandas(_share_of_run, "model string, _range long, _block long, calibrated double"))
+    return fitted.join(shares, ["model", "_range", "_block"]).select("model", "score", "rows", "positives", "calibrated")

@@ -14,7 +14,7 @@ from tactful.session import stored
 _PLACE_BITS = 33
 
 
-def _in_ranges(rows: DataFrame, order: list[Column]) -> DataFrame:
+def in_ranges(rows: DataFrame, order: list[Column]) -> DataFrame:
     """``rows`` with ``_range`` and ``_place``, from 0, in the order."""
     at = F.monotonically_increasing_id()  # the task in the high bits, the row in the low ones
     ranged = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", at))
@@ -23,7 +23,7 @@ def _in_ranges(rows: DataFrame, order: list[Column]) -> DataFrame:
 
 def numbered(rows: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """``rows`` with their positions from 1 in the order, without gaps; ``order`` should leave no ties."""
-    ranged = _in_ranges(rows, order)
+    ranged = in_ranges(rows, order)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
@@ -33,7 +33,7 @@ def numbered(rows: DataFrame, order: list[Column], name: str = "position") -> Da
 def running_totals(rows: DataFrame, group: list[str], order: list[Column], values: list[str]) -> DataFrame:
     """``rows`` with, for each of ``values``, ``<value>_through`` (the sum up to and with the row, in the order, within its
     group) and ``<value>_total`` (the group's sum).  A group that spans many ranges is summed by as many tasks."""
-    ranged = _in_ranges(rows, [*map(F.col, group), *order])
+    ranged = in_ranges(rows, [*map(F.col, group), *order])
     sums = ranged.groupBy("_range", *group).agg(*(F.sum(v).alias(f"_{v}") for v in values))
     whole = Window.partitionBy(*group)
     before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -36,3 +36,19 @@ FROM f JOIN a USING (model)
 def compare_model_runs(spark: SparkSession, root: str) -> DataFrame:
     """Whether each run's ROC area really differs from the previous run's."""
     return model_runs.compare_runs(tables.test_predictions(spark, root))
+
+
+def calibrate_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's scores as true probabilities, so that a threshold means the same in every run."""
+    return model_runs.calibrate_runs(tables.test_predictions(spark, root))
+
+
+# At each score: the greatest value, over lower ends, of the least share of positives over upper ends.
+CALIBRATE_MODEL_SCORES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM test_predictions WHERE target IN (0, 1) AND score IS NOT NULL AND NOT isnan(score)),
+s AS (SELECT model, score, count(*) AS rows, count(*) FILTER (target = 1) AS positives FROM r GROUP BY ALL),
+c AS (SELECT *, sum(rows) OVER w AS n, sum(positives) OVER w AS p FROM s WINDOW w AS (PARTITION BY model ORDER BY score)),
+m AS (SELECT a.model, b.score, min((b.p - a.p + a.positives) / (b.n - a.n + a.rows)) OVER (PARTITION BY a.model, a.score ORDER BY b.score DESC) AS least
+      FROM c a JOIN c b ON a.model = b.model AND a.score <= b.score)
+SELECT model, score, rows, positives, max(least) AS calibrated FROM s JOIN m USING (model, score) GROUP BY ALL
+"""

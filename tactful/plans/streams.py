@@ -16,7 +16,7 @@ from tactful.plans.uploads import LOAD_QUESTION_UPLOADS_SQL
 from tactful.session import work_dir
 from tactful.sources import files
 from tactful.sources import store as typed_store
-from tactful.sources.tables import table_path
+from tactful.sources.tables import stored_questions, table_path
 from tactful.streaming import jobs
 
 
@@ -71,3 +71,20 @@ def hourly_submissions_stream(spark: SparkSession, root: str, work: str | None =
                                  **table_source(spark, root, "submissions"))
     q.awaitTermination()
     return jobs.hourly_counts_result(spark, f"{base}/counts")
+
+
+def publish_reviewed_questions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream moderators' decisions into the table of published questions; a later removal takes a question down again."""
+    base = work or work_dir(spark, "publication")
+    q = jobs.start_publication(spark, stored_questions=stored_questions(spark, root), out=f"{base}/decisions", checkpoint=f"{base}/checkpoint",
+                               **table_source(spark, root, "question_reviews"))
+    q.awaitTermination()
+    return jobs.published_questions(spark, f"{base}/decisions")
+
+
+PUBLISH_REVIEWED_QUESTIONS_SQL = """
+SELECT store_id, question_text, reviewed_at, moderator
+FROM stored_questions JOIN question_reviews USING (store_id)
+WHERE decision IN ('publish', 'remove')
+QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY reviewed_at DESC, review_id DESC) = 1 AND decision = 'publish'
+"""

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tactful.functions.keyed import keyed_hash
 from tactful.ml import flows, scoring
 from tactful.operators import metrics, vectors
 from tactful.operators.reviews import latest_decisions
 from tactful.plans import uploads
+from tactful.plans.labels import leak_free_split
 from tactful.plans.vocabulary import SENTENCE_DIM, WORD_DIM, word_vector_check
 from tactful.session import materialized, work_dir
 from tactful.sources import tables
@@ -190,3 +192,10 @@ def retrain_with_feedback(spark: SparkSession, root: str) -> DataFrame:
     decisions = latest_decisions(tables.question_reviews(spark, root))
     new, _ = flows.retrain_hashed_text(spark, uploads.merge_question_uploads(spark, root), tables.stored_questions(spark, root), decisions, current, work_dir(spark, "models"))
     return new.predictions
+
+
+def find_doubtful_labels(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Score every labelled question with a model that saw neither its id nor its text; ``doubt`` is how far the label is off."""
+    labelled = leak_free_split(spark, root).where(F.col("target").isin(0, 1))
+    scored = flows.score_unseen(labelled.select("qid", "question_text", "target", (keyed_hash(200, "group_qid") % folds).cast("int").alias("fold")))
+    return scored.withColumn("doubt", F.when(F.col("target") == 1, 1 - F.col("score")).otherwise(F.col("score")))

@@ -16,10 +16,11 @@ from tactful.functions.timeparts import utc_hour_start
 from tactful.ml import scoring
 from tactful.operators import submissions as subs
 from tactful.operators import uploads
+from tactful.operators.reviews import latest_decisions
 from tactful.session import materialized
 from tactful.sources import files
 from tactful.sources import store as typed_store
-from tactful.sources.tables import QUESTION_FILES, SUBMISSIONS
+from tactful.sources.tables import QUESTION_FILES, QUESTION_REVIEWS, SUBMISSIONS
 
 
 def read_folder(spark: SparkSession, folder: str, schema, glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -131,3 +132,25 @@ def hourly_counts_result(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(out)
     latest = rows.groupBy("hour_start").agg(F.max_by(F.struct("requests", "valid", "invalid"), "batch_id").alias("c"))
     return latest.select(utc_hour_start("hour_start").alias("hour_start"), "c.requests", "c.valid", "c.invalid")
+
+
+def start_publication(spark: SparkSession, source: str, stored_questions: DataFrame, out: str, checkpoint: str, glob: str | None = None,
+                      trigger_once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Follow moderators' decisions on ``stored_questions`` as they arrive.
+
+    Each micro-batch writes one row per question it decides on, text included, to partition ``batch_id=b`` (overwrite,
+    so a replay is harmless); :func:`published_questions` reads what is published now.  Reviews may arrive in any order.
+    """
+    arriving = read_folder(spark, source, QUESTION_REVIEWS, glob, files_per_batch)
+    texts = stored_questions.select("store_id", "question_text")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        latest_decisions(batch, "moderator").join(texts, "store_id").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(arriving, process, checkpoint, trigger_once)
+
+
+def published_questions(spark: SparkSession, out: str) -> DataFrame:
+    """The questions whose latest decision publishes them, with that decision's time and moderator."""
+    latest = latest_decisions(spark.read.parquet(out), "question_text", "moderator")
+    return latest.where("decision = 'publish'").select("store_id", "question_text", "reviewed_at", "moderator")

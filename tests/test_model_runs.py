@@ -23,7 +23,7 @@ def many_ranges(spark):
 def test_one_group_is_summed_by_several_tasks(spark, many_ranges):
     rows = [("big", i, i % 7) for i in range(5000)] + [("small", 1, 5), ("small", 0, 2)]
     table = spark.createDataFrame(rows, "kind string, at int, n int").repartition(5)
-    assert ordered._in_ranges(table, [F.col("kind"), F.col("at")]).where("kind = 'big'").select("_range").distinct().count() > 1
+    assert ordered.in_ranges(table, [F.col("kind"), F.col("at")]).where("kind = 'big'").select("_range").distinct().count() > 1
     found = {(r["kind"], r["at"]): (r["n_through"], r["n_total"]) for r in ordered.running_totals(table, ["kind"], [F.col("at")], ["n"]).collect()}
     sums = list(accumulate(i % 7 for i in range(5000)))
     assert found == {("big", i): (s, sums[-1]) for i, s in enumerate(sums)} | {("small", 0): (2, 7), ("small", 1): (7, 7)}
@@ -79,6 +79,20 @@ def test_comparison_of_runs_matches_all_pairs(predictions):
         assert row["p_value"] == pytest.approx(math.erfc(abs(d.mean()) / error / math.sqrt(2)), abs=1e-9)
 
 
+def test_calibration_over_many_ranges(spark, many_ranges):
+    random = np.random.default_rng(5)
+    rows = [(f"q{i}", "big", int(random.random() < 0.2 + 0.6 * s), s) for i, s in enumerate(random.random(3000).round(3).tolist())]
+    rows += [(f"q{i}", "flat", int(i < 3), 0.5) for i in range(10)] + [("q1", "falling", 1, 0.1), ("q2", "falling", 0, 0.9)]
+    found = model_runs.calibrate_runs(spark.createDataFrame(rows, "qid string, model string, target int, score double").repartition(5)).toPandas()
+    assert found[found["model"] == "flat"][["rows", "positives", "calibrated"]].values.tolist() == [[10, 3, 0.3]]
+    assert found[found["model"] == "falling"]["calibrated"].tolist() == [0.5, 0.5]
+    big = found[found["model"] == "big"].sort_values("score")
+    n, p = big["rows"].cumsum().to_numpy(), big["positives"].cumsum().to_numpy()
+    share = (p[None, :] - np.r_[0, p[:-1]][:, None]) / np.maximum(n[None, :] - np.r_[0, n[:-1]][:, None], 1)  # from a to b
+    want = [max(share[a, s:].min() for a in range(s + 1)) for s in range(len(big))]
+    assert big["calibrated"].tolist() == pytest.approx(want, rel=1e-12)
+
+
 def test_groups_of_chains(spark):
     links = [(f"a{i:03}", f"a{i + 1:03}") for i in range(40)] + [("b", f"c{i}") for i in range(50)]
     found = {r["id"]: r["group"] for r in connected_groups(spark.createDataFrame(links, "x string, y string")).collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -15,6 +16,7 @@ from tactful.plans import streams, uploads
 from tactful.plans.training import text_model_path
 from tactful.functions.timeparts import utc_hour_start
 from tactful.sources import store as typed_store
+from tactful.sources.tables import QUESTION_REVIEWS
 from tactful.streaming import jobs
 from tests.conftest import data_dir
 
@@ -70,6 +72,27 @@ def test_upload_stream_equals_batch_and_restart_adds_nothing(spark, small, tmp_p
     assert spark.read.parquet(f"{base}/records").count() == batch.count()
 
 
+def test_published_questions_follow_decisions_in_any_order(spark, tmp_path):
+    """The reviews are made up: files arrive out of order, one micro-batch each."""
+    reviews, base = str(tmp_path / "reviews"), str(tmp_path)
+    day = lambda n: dt.datetime(2026, 3, n, tzinfo=dt.timezone.utc)
+    arrivals = [[(1, 10, day(2), "m-01", "publish"), (2, 11, day(5), None, "remove"), (3, 12, day(2), "m-02", "publish"), (4, 99, day(2), "m-02", "publish")],
+                [(5, 10, day(3), "m-03", "remove"), (6, 11, day(4), "m-01", "publish"), (7, 12, day(9), "m-01", None), (8, 13, day(2), None, "publish")],
+                [(9, 10, day(3), "m-04", "publish"), (10, 13, day(1), "m-01", "remove")]]
+    stored = spark.createDataFrame([(10, "a"), (11, "b"), (12, "a"), (13, None), (14, "c")], "store_id long, question_text string")
+    follow = lambda: jobs.start_publication(spark, reviews, stored, f"{base}/decisions", f"{base}/checkpoint", files_per_batch=1).awaitTermination()
+    published = lambda: {r["store_id"]: (r["question_text"], r["moderator"]) for r in jobs.published_questions(spark, f"{base}/decisions").collect()}
+    seen = []
+    for rows in arrivals:
+        spark.createDataFrame(rows, QUESTION_REVIEWS).coalesce(1).write.mode("append").parquet(reviews)
+        follow()
+        seen.append(published())
+    assert seen == [{10: ("a", "m-01"), 12: ("a", "m-02")}, {12: ("a", "m-02"), 13: (None, None)}, {10: ("a", "m-04"), 12: ("a", "m-02"), 13: (None, None)}]
+    replay_first_batch(f"{base}/checkpoint")
+    follow()
+    assert published() == seen[-1]
+
+
 def test_hourly_stream_equals_batch(spark, small, tmp_path):
     base = str(tmp_path)
     out = streams.hourly_submissions_stream(spark, small, base)
