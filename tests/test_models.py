@@ -81,6 +81,19 @@ def test_word_model_learns_and_saves_its_vectors(spark, corpus, dictionary, tmp_
     assert a == b
 
 
+def test_wrong_labels_are_doubted_by_models_that_never_saw_them(spark, corpus):
+    """Ten labels are turned round on purpose; each fold's scores come from a model fitted on the other folds only."""
+    wrong = [r["qid"] for r in corpus.orderBy("qid").limit(10).collect()]
+    rows = corpus.withColumn("target", F.when(F.col("qid").isin(wrong), 1 - F.col("target")).otherwise(F.col("target")))
+    rows = rows.withColumn("fold", F.conv(F.substring("qid", 1, 2), 16, 10).cast("int") % 3)
+    found = flows.score_unseen(rows).withColumn("doubt", F.abs(F.col("target") - F.col("score")))
+    assert found.columns == ["qid", "question_text", "target", "fold", "score", "doubt"] and found.count() == 600
+    assert {r["qid"] for r in found.orderBy(F.desc("doubt")).limit(10).collect()} == set(wrong)
+    held_back = flows.score_unseen(rows.withColumn("target", F.when(F.col("fold") == 0, 0).otherwise(F.col("target"))))
+    own = lambda df: {r["qid"]: r["score"] for r in df.where("fold = 0").collect()}
+    assert own(held_back) == pytest.approx(own(found), abs=1e-9)
+
+
 def test_hashed_encoder_flow_reloads(spark, corpus, tmp_path):
     result = flows.train_hashed_encoder(spark, corpus, str(tmp_path), reg=0.05)
     reloaded = PipelineModel.load(result.path)
