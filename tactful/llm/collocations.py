@@ -140,9 +140,9 @@ def _pieces(texts: pa.Array, langs: pa.Array) -> tuple[batches.Words, np.ndarray
     piece = np.cumsum(_ENDS_PIECE[found.data])[found.starts]
     first = np.flatnonzero(np.diff(piece, prepend=-1))
     codes = langs.dictionary_encode()
-    tongue = batches.words(codes.dictionary.cast(pa.large_string()), apart=np.arange(256) == 0x0A)
-    salt = np.zeros(len(codes.dictionary), np.uint64)
-    salt[tongue.row] = batches.span_hashes(tongue.data, tongue.starts, tongue.ends)
+    tongue = batches.words(codes.dictionary.cast(pa.large_string()))
+    # mixed once more, since a word may be spelled like a language: "de" in en is not "en" in de
+    salt = batches.mix(batches.span_hashes(tongue.data, tongue.text_starts[:-1], tongue.text_starts[1:] - 1))
     row = found.row
     found.row, found.first = np.repeat(np.arange(len(first)), np.diff(first, append=len(piece))), np.append(first, len(piece))
     hashes = batches.span_hashes(found.data, found.starts, found.ends, lower=True)

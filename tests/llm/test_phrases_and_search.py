@@ -52,6 +52,14 @@ def test_phrases_match_plain_counts(spark, monkeypatch, small):
     assert found == phrases_by_hand(rows, 40, 10)
 
 
+def test_words_spelled_like_languages(spark):
+    langs = ["en", "de", "es", None, "x\nen", "y\nen"]
+    rows = [("en de es und. de en, es de " * (12 + i), lang) for i, lang in enumerate(langs)]
+    table = spark.createDataFrame([(i, t, lang, "s", 1, 0.5, "x", 7) for i, (t, lang) in enumerate(rows)], SCHEMA)
+    found = {tuple(r) for r in collocations.collocations(table).collect()}
+    assert found == phrases_by_hand(rows, 2000, 10)
+
+
 def test_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
