@@ -93,3 +93,16 @@ def test_hashed_counts_sum_to_token_count(spark):
     assert [sum(r.e) for r in rows] == [5.0, 0.0]
     assert all(len(r.e) == 512 for r in rows)
     assert max(rows[0].e) >= 2.0
+
+
+def test_vectors_travel_once_per_block_of_documents(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_TOKENS", 40, raising=False)
+    known = {"a": [1.0, 2.0], "b": [4.0, -8.0]}
+    docs = [(i, ["a", "b", "z"] * (i % 4)) for i in range(60)] + [(60, None)]
+    words = spark.createDataFrame(list(known.items()), "token string, vector array<double>")
+    pooled = vectors.pool_mean(spark.createDataFrame(docs, "id int, tokens array<string>"), words, ["id"], 2)
+    found = {r.id: (r.doc_vector, r.n_tokens, r.n_oov) for r in pooled.collect()}
+    mean = pytest.approx([5 / 3, -2.0])
+    assert found == {i: (mean, len(t), len(t) // 3) if t else ([0.0, 0.0], 0, 0) for i, t in docs}
+    # no row per word of a document carries a vector
+    assert "ObjectHashAggregate" not in pooled._jdf.queryExecution().executedPlan().toString()
