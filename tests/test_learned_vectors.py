@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from tactful.ml import flows
-from tactful.ml.learned_vectors import learn_word_vectors, meetings
+from tactful.ml.learned_vectors import company, learn_word_vectors, meetings, text_blocks
 from tests.conftest import data_dir
 
 
@@ -27,6 +27,25 @@ def test_meetings_are_those_of_a_plain_count(spark):
     assert {(r.token, r.other): r.n for r in found.collect()} == want
 
 
+def test_company_is_summed_from_the_texts_as_from_the_table_of_meetings(spark):
+    """Made-up texts in several blocks, with words that repeat nearby and a word without a vector."""
+    rng = random.Random(5)
+    texts = spark.createDataFrame([([rng.choice("abcdefg") for _ in range(rng.randrange(9))],) for _ in range(400)] + [(None,)], "tokens array<string>").repartition(4)
+    given = {t: (float(i + 1), [float(i), 1.0 - i]) for i, t in enumerate("abcdef")}
+    change = np.array([[1.0, 2.0], [0.0, 1.0]])
+    want = {t: np.zeros(2) for t in given}
+    for r in meetings(texts, 3).collect():
+        if r.token in given and r.other in given:
+            root, vector = given[r.other]
+            want[r.token] += r.n * (np.array(vector) / root @ change) / given[r.token][0]
+    vectors = spark.createDataFrame([(t, *v) for t, v in given.items()], "token string, root double, vector array<double>")
+    blocks = text_blocks(texts)
+    assert blocks.count() == 4
+    found = {r.token: r.vector for r in company(blocks, vectors, 2, 3, change).collect()}
+    assert found.keys() == want.keys()
+    assert all(np.allclose(found[t], want[t], rtol=1e-5, atol=1e-3) for t in want)
+
+
 def test_words_in_similar_company_get_similar_vectors(spark):
     """Made-up texts on two subjects."""
     rng = random.Random(2)
