@@ -50,3 +50,10 @@ def test_long_hyphen_chain_is_one_token(spark):
 
     chain = "-".join(["ab"] * 200_000)
     assert spark.createDataFrame([(chain,)], "t string").select(tokens("t").alias("t")).first()["t"] == [chain]
+
+
+def test_a_payload_is_parsed_once(spark):
+    """Two parses, as an object and as an array, however many columns use them."""
+    rows = spark.createDataFrame([(c[0],) for c in CASES], "payload string")
+    plan = with_payload_fields(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
