@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tactful.ml import flows
 from tactful.operators import metrics
+from tactful.plans import training
 
 FILLER = ["tea", "sky", "blue", "why", "how", "cat", "road", "book", "rain", "song", "map", "lamp"]
 
@@ -129,3 +130,16 @@ def test_legacy_pooling_pipeline_reloads(spark, corpus, dictionary, tmp_path):
     _, test = flows.stratified_train_test(flows.labelled_rows(corpus))
     assert flows.score(result.model, test, ["qid"]).orderBy("qid").collect() == \
         flows.score(reloaded, test, ["qid"]).orderBy("qid").collect()
+
+
+def test_comparing_two_models_makes_no_reports(spark, tmp_path, monkeypatch):
+    """Both models score every test row of a made-up table, and only those."""
+    rows = [(f"q{i}", f"{'bad' if i % 5 == 0 else 'good'} word{i % 7}", int(i % 5 == 0)) for i in range(300)]
+    questions = spark.createDataFrame(rows, "qid string, question_text string, target int")
+    questions.write.parquet(str(tmp_path / "questions.parquet"))
+    words = [(w, [float(w == "bad")] * 50) for w in ("bad", "good")]
+    spark.createDataFrame(words, "token string, vector array<float>").write.parquet(str(tmp_path / "word_vectors.parquet"))
+    monkeypatch.setattr(flows, "evaluate", lambda *_: pytest.fail("a report that nobody reads"))
+    _, test = flows.keyed_train_test(flows.labelled_rows(questions))
+    found = training.model_agreement(spark, str(tmp_path)).collect()
+    assert sum(r["rows"] for r in found) == test.count() > 0
