@@ -143,3 +143,18 @@ def test_comparing_two_models_makes_no_reports(spark, tmp_path, monkeypatch):
     _, test = flows.keyed_train_test(flows.labelled_rows(questions))
     found = training.model_agreement(spark, str(tmp_path)).collect()
     assert sum(r["rows"] for r in found) == test.count() > 0
+
+
+def test_a_fit_makes_its_features_once(spark, corpus):
+    """Every training text is tokenized once, although the regression reads its features several times."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    rows = flows.labelled_rows(corpus)
+    model = flows.fit(flows.hashed_text_stages(), rows.mapInArrow(counted, rows.schema), 0.05, False)
+    assert flows.nonzero_coefficients(model) > 0
+    assert read.value == 600
