@@ -9,6 +9,7 @@ writing with :func:`write_questions_csv` and reading back is exact.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tactful.session import stored
+from tactful.session import materialized, stored
+from tactful.sources import files
 from tactful.sources.tables import QUESTIONS
 
 CSV_OPTIONS = {
@@ -47,6 +49,45 @@ def write_questions_csv(questions: DataFrame, path: str) -> None:
     questions.select("qid", "question_text", "target").write.options(**CSV_OPTIONS).csv(path)
 
 
+def write_ordered_csv(questions: DataFrame, path: str) -> None:
+    """Write labelled questions in the order of ``qid, question_text, target`` as one CSV file in the new folder ``path``.
+
+    Rows are dealt into ranges of the order.  Once the sizes of the ranges are known, each is written at its own place in the
+    file, by a task of its own.  That takes a disk that all tasks have mounted; in other stores a single task writes.
+    """
+    spark, order = questions.sparkSession, ["qid", "question_text", "target"]
+    quoted = lambda c: F.concat(F.lit('"'), F.replace(F.col(c), F.lit('"'), F.lit('""')), F.lit('"'))
+    record = F.concat_ws(",", *(F.coalesce(v, F.lit("")) for v in (quoted("qid"), quoted("question_text"), F.col("target").cast("string"))))
+    records = questions.select(*order, record.alias("value"))
+    folder = files.mounted_path(spark, path)
+    if folder is None:
+        header = spark.range(1).select(*(F.lit(None).cast(t).alias(c) for c, t in records.drop("value").dtypes), F.lit(",".join(order)).alias("value"))
+        # the null qid puts the header first
+        header.unionByName(records).repartition(1).sortWithinPartitions(*order).select("value").write.text(path)
+        return
+    # the last column lets many copies of one row lie in several ranges
+    ranges = records.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(*order, "_copy").sortWithinPartitions(*order)
+    line = F.concat("value", F.lit("\n")).cast("binary").alias("line")
+    ranges = materialized(ranges.select(line)).select(F.spark_partition_id().alias("range"), "line")
+    os.makedirs(folder)
+    file = f"{folder}/questions.csv"
+    with open(file, "wb") as out:
+        end = out.write(f"{','.join(order)}\n".encode())
+    places = {}
+    for number, size in sorted(ranges.groupBy("range").agg(F.sum(F.octet_length("line"))).collect()):
+        places[number], end = end, end + size
+
+    def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(file, "r+b") as out:
+            for i, part in enumerate(p for p in parts if p.num_rows):
+                if i == 0:
+                    out.seek(places[part.column("range")[0].as_py()])
+                out.writelines(part.column("line").to_pylist())
+        yield from ()
+
+    ranges.mapInArrow(write, "range int").collect()
+
+
 def _runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds lines of one byte range only."""
     for part in parts:

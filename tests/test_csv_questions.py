@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tactful.sources.csv_questions import index_questions, read_questions, write_questions_csv
+from tactful.session import materialized
+from tactful.sources import csv_questions, files
+from tactful.sources.csv_questions import index_questions, read_questions, write_ordered_csv, write_questions_csv
 from tests.conftest import data_dir
 
 # A made-up export with quoting, a multi-line field, empty text, a junk label and padding.
@@ -72,3 +75,30 @@ def test_several_files_have_no_common_index(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text(EXPORT, encoding="utf-8")
     with pytest.raises(ValueError, match="exactly one file"):
         index_questions(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_one_ordered_file_is_written_by_many_tasks(spark, tmp_path, monkeypatch, mounted):
+    """A made-up table with nulls, quotes, line breaks and many copies of one row; no task gets most of its rows."""
+    rows = [(f"q{i:04}", [None, "", 'a "b",\nü', "c"][i % 4], [None, 0, 1][i % 3]) for i in range(2000)] + [("q1000", "again", 1)] * 2000
+    questions = spark.createDataFrame(rows, "qid string, question_text string, target int").repartition(5)
+    if not mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    dealt = []
+    keep = lambda df: dealt.append(materialized(df)) or dealt[-1]
+    monkeypatch.setattr(csv_questions, "materialized", keep)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # would join so few rows into one task
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        write_ordered_csv(questions, str(tmp_path / "out"))
+    finally:
+        spark.conf.set(joined, before)
+    (written,) = [f for f in (tmp_path / "out").iterdir() if f.name[0] not in "._"]
+    text = lambda t: "" if t is None else '"' + t.replace('"', '""') + '"'
+    in_order = sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or "", r[2] is not None, r[2] or 0))
+    lines = [f"{text(q)},{text(t)},{'' if n is None else n}\n" for q, t, n in in_order]
+    assert written.read_bytes().decode() == "qid,question_text,target\n" + "".join(lines)
+    if mounted:
+        sizes = dealt[0].groupBy(F.spark_partition_id()).count().collect()
+        assert max(n for _, n in sizes) < len(rows) / 2
